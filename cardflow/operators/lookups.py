@@ -15,7 +15,11 @@ from cardflow.functions import money_sum
 from cardflow.operators.cleaning import in_month
 from cardflow.operators.joins import skew_safe_join
 
-NEWEST_FIRST = [F.col("TIMEID").desc(), F.col("TRANSACTION_ID").asc()]
+
+
+def newest_first() -> list:
+    """Day key descending, then transaction id ascending."""
+    return [F.col("TIMEID").desc(), F.col("TRANSACTION_ID").asc()]
 
 
 def zip_month_transactions(tx_parts: DataFrame, current: DataFrame, zip_code: str,
@@ -35,7 +39,7 @@ def zip_month_transactions(tx_parts: DataFrame, current: DataFrame, zip_code: st
     return joined.select(
         "FIRST_NAME", "LAST_NAME", "CREDIT_CARD_NO", "FULL_STREET_ADDRESS", "CUST_ZIP",
         "CUST_CC_NO", "TRANSACTION_TYPE", "TRANSACTION_VALUE", "TIMEID", "TRANSACTION_ID",
-    ).orderBy(*NEWEST_FIRST)
+    ).orderBy(*newest_first())
 
 
 def zip_month_transactions_by_ssn(tx_parts: DataFrame, current: DataFrame, zip_code: str,
@@ -45,7 +49,7 @@ def zip_month_transactions_by_ssn(tx_parts: DataFrame, current: DataFrame, zip_c
     residents = current.where(F.col("CUST_ZIP") == F.lit(zip_code))
     month_tx = tx_parts.where(in_month(year, month) & F.col("CUST_SSN").isNotNull())
     joined = skew_safe_join(month_tx, residents, [("CUST_SSN", "SSN")])
-    return joined.select(*tx_parts.columns, *current.columns).orderBy(*NEWEST_FIRST)
+    return joined.select(*tx_parts.columns, *current.columns).orderBy(*newest_first())
 
 
 def type_totals(tx: DataFrame, transaction_type: str) -> DataFrame:
@@ -125,11 +129,11 @@ def customer_transactions_between(tx_parts: DataFrame, ssn: int, start: str, end
     newest first. Reversed bounds give no rows."""
     return tx_parts.where(
         (F.col("CUST_SSN") == F.lit(ssn).cast("int")) & F.col("TIMEID").between(start, end)
-    ).orderBy(*NEWEST_FIRST)
+    ).orderBy(*newest_first())
 
 
 def card_transactions_between(tx_parts: DataFrame, card_no: str, start: str, end: str) -> DataFrame:
     """A card's transactions with ``start <= TIMEID <= end``, newest first."""
     return tx_parts.where(
         (F.col("CUST_CC_NO") == F.lit(card_no)) & F.col("TIMEID").between(start, end)
-    ).orderBy(*NEWEST_FIRST)
+    ).orderBy(*newest_first())

@@ -12,7 +12,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardflow.operators import history, loans, lookups, quality, reports, snapshots, updates, windows
+from cardflow.operators import history, loans, lookups, quality, reports, snapshots, updates, upserts, windows
 from cardflow.operators.cleaning import DEFAULT_AREA_CODE
 from cardflow.plans.inputs import CardInputs
 from cardflow.sources import feeds
@@ -284,3 +284,29 @@ def loan_records_from_responses(spark: SparkSession, data_dir: str) -> DataFrame
 
 def loan_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.loan_fetch_status(CardInputs(spark, data_dir).loan_responses)
+
+
+def customer_current_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current clean row per SSN, not stored."""
+    return CardInputs(spark, data_dir).current_customers
+
+
+def branch_current_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current clean row per branch code, not stored."""
+    return CardInputs(spark, data_dir).current_branches
+
+
+def update_customers_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table after all change requests, not stored."""
+    i = CardInputs(spark, data_dir)
+    return updates.update_customers(i.current_customers, i.edits)
+
+
+def transaction_upsert_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current transaction table keyed by id, not stored."""
+    return upserts.latest_transactions(CardInputs(spark, data_dir).transactions)
+
+
+def loan_applications_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan applications with repeats collapsed and conflicting ids left out, not stored."""
+    return quality.loan_applications_dedup(CardInputs(spark, data_dir).loans)
