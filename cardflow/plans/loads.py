@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cardflow import schemas
 from cardflow.operators import loans as loan_ops
-from cardflow.operators import quality, reports, updates, upserts
+from cardflow.operators import models, quality, reports, updates, upserts
 from cardflow.operators.cleaning import DEFAULT_AREA_CODE
 from cardflow.operators.snapshots import current_branches, current_customers
 from cardflow.plans.inputs import CardInputs
@@ -208,3 +208,27 @@ def loan_etl_load(spark: SparkSession, data_dir: str, database: str | None = Non
     """The loan ETL over the logged page fetches of a data folder."""
     database = database or _fresh_database("loan_system")
     return run_loan_etl(spark, CardInputs(spark, data_dir).loan_responses, database, shared_dir(spark, "loans"))
+
+
+def loan_approval_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit the approval model on the labelled loan table, store it, and
+    score every record of the fetched loan pages.
+
+    The fitted pipeline is saved to ``model_path``; the scored records are
+    returned. :func:`loan_model_accuracy` reports the hit rate on records
+    whose status is known.
+    """
+    model_path = model_path or shared_dir(spark, "loan_model")
+    i = CardInputs(spark, data_dir)
+    model = models.fit_loan_approval(i.loans)
+    model.write().overwrite().save(model_path)
+    records = loan_ops.loan_records_from_responses(i.loan_responses)
+    return models.score_loans(model, records)
+
+
+def loan_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the approval model on fetched records with a known status."""
+    i = CardInputs(spark, data_dir)
+    records = loan_ops.loan_records_from_responses(i.loan_responses)
+    model = models.fit_loan_approval(i.loans)
+    return models.approval_accuracy(models.score_loans(model, records), records)

@@ -12,10 +12,25 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardflow.operators import history, loans, lookups, quality, reports, snapshots, updates, upserts, windows
+from cardflow import schemas
+from cardflow.operators import (
+    approx,
+    history,
+    identity,
+    loans,
+    lookups,
+    models,
+    quality,
+    reports,
+    snapshots,
+    updates,
+    upserts,
+    views,
+    windows,
+)
 from cardflow.operators.cleaning import DEFAULT_AREA_CODE
 from cardflow.plans.inputs import CardInputs
-from cardflow.sources import feeds
+from cardflow.sources import feeds, http
 
 FLEET_CARD = "9300000000000001"
 FLEET_SSN = 150000000
@@ -310,3 +325,47 @@ def transaction_upsert_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_applications_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan applications with repeats collapsed and conflicting ids left out, not stored."""
     return quality.loan_applications_dedup(CardInputs(spark, data_dir).loans)
+
+
+def approx_distinct_cards_per_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_cards_per_branch(CardInputs(spark, data_dir).transactions)
+
+
+def approx_value_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_value_quantiles_by_type(CardInputs(spark, data_dir).transactions)
+
+
+def approx_heavy_hitter_cards(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    return approx.heavy_hitter_cards(CardInputs(spark, data_dir).transactions, share)
+
+
+def approx_monthly_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_cards(CardInputs(spark, data_dir).transaction_parts)
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = CardInputs(spark, data_dir)
+    return identity.customer_identity_clusters(i.customers, i.transactions)
+
+
+def customer_spend_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return models.customer_spend_segments(CardInputs(spark, data_dir).transaction_parts, k)
+
+
+def parameterised_view_query(spark: SparkSession, data_dir: str, sql: str = views.CARD_ACTIVITY_SQL,
+                             args: dict | None = None) -> DataFrame:
+    """Run console SQL with bound parameters over the clean tables."""
+    i = CardInputs(spark, data_dir)
+    tables = {
+        schemas.CUSTOMER_TABLE: i.current_customers,
+        schemas.BRANCH_TABLE: i.current_branches,
+        schemas.TRANSACTION_TABLE: i.transactions,
+    }
+    args = args if args is not None else {"card": FLEET_CARD, "start": "20200101", "end": "20200331"}
+    return views.query_views(spark, tables, sql, args)
+
+
+def fetch_loan_pages(spark: SparkSession, data_dir: str, timeout: float = 10.0) -> DataFrame:
+    """Fetch every loan page url of the fetch log again, on the executors."""
+    urls = CardInputs(spark, data_dir).loan_responses.select("url").distinct()
+    return http.fetch_json(urls, timeout=timeout)
