@@ -76,11 +76,17 @@ def year_month(timeid: ColumnLike) -> Column:
 
 
 def calendar_date(year: ColumnLike, month: ColumnLike, day: ColumnLike) -> Column:
-    """The date the three parts name, or null when they name no real date."""
+    """The date the three parts name, or null when they name no real date.
+
+    Built from the first of the month plus ``day - 1`` days, then checked
+    to still fall in that month, which rejects day 0, 31 April and 29
+    February of common years with integer arithmetic only.
+    """
     y, m, d = _c(year), _c(month), _c(day)
     in_range = y.between(1, 9999) & m.between(1, 12) & d.between(1, 31)
-    text = F.format_string("%04d%02d%02d", y.cast("int"), m.cast("int"), d.cast("int"))
-    return F.when(in_range, F.try_to_date(text, "yyyyMMdd"))
+    first = F.make_date(y.cast("int"), m.cast("int"), F.lit(1))
+    candidate = F.date_add(first, (d - F.lit(1)).cast("int"))
+    return F.when(in_range & (F.month(candidate) == m), candidate)
 
 
 _ZONE_SUFFIX = r"[T ]\d{1,2}:\d{2}.*(Z|[+-]\d{2}(:?\d{2})?)$"

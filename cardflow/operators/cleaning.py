@@ -120,3 +120,33 @@ def in_month(year: int, month: int) -> "F.Column":
         & (time_id_year("TIMEID") == F.lit(year))
         & (time_id_month("TIMEID") == F.lit(month))
     )
+
+
+def raw_month_superset(year: int, month: int) -> "F.Column":
+    """A predicate on the raw ``YEAR``/``MONTH`` columns that keeps every
+    row whose clean day key falls in the month (and possibly a few more).
+
+    Applied to the raw table before cleaning, it is a plain column
+    comparison that Spark pushes into the Parquet scan, where row-group
+    statistics skip data of other months. Rows whose parts have unusual
+    widths (a year outside 1000-9999, a month of three digits) are kept,
+    because their day key can still spell the month; the exact month
+    check after cleaning decides.
+    """
+    y, m = F.col("YEAR"), F.col("MONTH")
+    odd_year = (y < 1000) | (y > 9999)
+    return odd_year | ((y == F.lit(year)) & ((m == F.lit(month)) | (m > 99)))
+
+
+def raw_years_superset(first_year: int, last_year: int) -> "F.Column":
+    """Raw-column predicate keeping every row whose day key can fall in
+    ``[first_year, last_year]``; pushed into the scan like
+    :func:`raw_month_superset`."""
+    y = F.col("YEAR")
+    return (y < 1000) | (y > 9999) | y.between(first_year, last_year)
+
+
+def raw_ssn_equals(ssn: int) -> "F.Column":
+    """Raw-column form of ``CUST_SSN == ssn`` for an int ``ssn``: the clean
+    column is the raw one narrowed to int, so the two are equivalent."""
+    return F.col("CUST_SSN") == F.lit(int(ssn))

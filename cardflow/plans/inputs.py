@@ -34,6 +34,12 @@ class CardInputs:
     def transaction_parts(self) -> DataFrame:
         return cleaning.with_date_parts(self.transactions)
 
+    def transaction_parts_where(self, raw_condition) -> DataFrame:
+        """Clean transactions with date parts, from raw rows meeting
+        ``raw_condition``: a predicate on raw columns that reaches the scan."""
+        raw = self.raw("card_transactions").where(raw_condition)
+        return cleaning.with_date_parts(cleaning.clean_transactions(raw))
+
     @cached_property
     def customers(self) -> DataFrame:
         return cleaning.clean_customers(self.raw("card_customers"), self.area_code)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardflow import schemas
 from cardflow.operators import (
@@ -28,7 +29,12 @@ from cardflow.operators import (
     views,
     windows,
 )
-from cardflow.operators.cleaning import DEFAULT_AREA_CODE
+from cardflow.operators.cleaning import (
+    DEFAULT_AREA_CODE,
+    raw_month_superset,
+    raw_ssn_equals,
+    raw_years_superset,
+)
 from cardflow.plans.inputs import CardInputs
 from cardflow.sources import feeds, http
 
@@ -59,13 +65,15 @@ def transaction_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_month_transactions(spark: SparkSession, data_dir: str, zip_code: str = "82567",
                            year: int = 2020, month: int = 3) -> DataFrame:
     i = CardInputs(spark, data_dir)
-    return lookups.zip_month_transactions(i.transaction_parts, i.current_customers, zip_code, year, month)
+    tx = i.transaction_parts_where(raw_month_superset(year, month))
+    return lookups.zip_month_transactions(tx, i.current_customers, zip_code, year, month)
 
 
 def zip_month_transactions_by_ssn(spark: SparkSession, data_dir: str, zip_code: str = "82567",
                                   year: int = 2020, month: int = 3) -> DataFrame:
     i = CardInputs(spark, data_dir)
-    return lookups.zip_month_transactions_by_ssn(i.transaction_parts, i.current_customers, zip_code, year, month)
+    tx = i.transaction_parts_where(raw_month_superset(year, month))
+    return lookups.zip_month_transactions_by_ssn(tx, i.current_customers, zip_code, year, month)
 
 
 def type_totals(spark: SparkSession, data_dir: str, transaction_type: str = "Gas") -> DataFrame:
@@ -87,23 +95,34 @@ def card_transaction_list(spark: SparkSession, data_dir: str, card_no: str = FLE
 
 def monthly_bill_lines(spark: SparkSession, data_dir: str, card_no: str = FLEET_CARD,
                        year: int = 2020, month: int = 3) -> DataFrame:
-    return lookups.monthly_bill_lines(CardInputs(spark, data_dir).transaction_parts, card_no, year, month)
+    tx = CardInputs(spark, data_dir).transaction_parts_where(raw_month_superset(year, month))
+    return lookups.monthly_bill_lines(tx, card_no, year, month)
 
 
 def monthly_bill_total(spark: SparkSession, data_dir: str, card_no: str = FLEET_CARD,
                        year: int = 2020, month: int = 3) -> DataFrame:
     i = CardInputs(spark, data_dir)
-    return lookups.monthly_bill_total(i.transaction_parts, i.current_customers, card_no, year, month)
+    tx = i.transaction_parts_where(raw_month_superset(year, month))
+    return lookups.monthly_bill_total(tx, i.current_customers, card_no, year, month)
+
+
+def _years_between(start: str, end: str):
+    """Raw pre-filter for a day-key range, or no filter for odd bounds."""
+    if start[:4].isdigit() and end[:4].isdigit() and len(start) >= 4 and len(end) >= 4:
+        return raw_years_superset(int(start[:4]), int(end[:4]))
+    return F.lit(True)
 
 
 def customer_transactions_between(spark: SparkSession, data_dir: str, ssn: int = FLEET_SSN,
                                   start: str = "20200101", end: str = "20200331") -> DataFrame:
-    return lookups.customer_transactions_between(CardInputs(spark, data_dir).transaction_parts, ssn, start, end)
+    tx = CardInputs(spark, data_dir).transaction_parts_where(raw_ssn_equals(ssn) & _years_between(start, end))
+    return lookups.customer_transactions_between(tx, ssn, start, end)
 
 
 def card_transactions_between(spark: SparkSession, data_dir: str, card_no: str = FLEET_CARD,
                               start: str = "20200101", end: str = "20200331") -> DataFrame:
-    return lookups.card_transactions_between(CardInputs(spark, data_dir).transaction_parts, card_no, start, end)
+    tx = CardInputs(spark, data_dir).transaction_parts_where(_years_between(start, end))
+    return lookups.card_transactions_between(tx, card_no, start, end)
 
 
 def customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
