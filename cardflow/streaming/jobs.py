@@ -245,10 +245,10 @@ def ingest_feed_stream(spark: SparkSession, line_stream: DataFrame, root: str, f
         bad = classified.where(F.col("REASON").isNotNull()).select(
             F.lit(feed).alias("FEED"), "FILE_NAME", "LINE_NO", "LINE", "REASON")
         seen = stored_keys(f"{root}/good", batch_id).unionByName(stored_keys(f"{root}/quarantine", batch_id))
-        good.join(seen, ["FILE_NAME", "LINE_NO"], "left_anti").write.mode("overwrite").parquet(
-            _batch_path(f"{root}/good", batch_id))
-        bad.join(seen, ["FILE_NAME", "LINE_NO"], "left_anti").write.mode("overwrite").parquet(
-            _batch_path(f"{root}/quarantine", batch_id))
+        good.join(seen, ["FILE_NAME", "LINE_NO"], "left_anti").select(*good.columns).write.mode(
+            "overwrite").parquet(_batch_path(f"{root}/good", batch_id))
+        bad.join(seen, ["FILE_NAME", "LINE_NO"], "left_anti").select(*bad.columns).write.mode(
+            "overwrite").parquet(_batch_path(f"{root}/quarantine", batch_id))
         classified.unpersist()
 
     _run(line_stream.where(F.col("feed") == F.lit(feed)), sink, f"{root}/_checkpoint", available_now)
