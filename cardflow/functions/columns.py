@@ -89,6 +89,17 @@ def calendar_date(year: ColumnLike, month: ColumnLike, day: ColumnLike) -> Colum
     return F.when(in_range & (F.month(candidate) == m), candidate)
 
 
+def key_date(timeid: ColumnLike) -> Column:
+    """The calendar date a ``yyyyMMdd`` day key names, or null when it names
+    none (day 0, 31 April, a key that is not eight digits).
+
+    The key is read once by a strict date parser. This matters when the key
+    is itself derived: filters get no common-subexpression elimination, so
+    every extra reference would rebuild it.
+    """
+    return F.try_to_date(_c(timeid), "yyyyMMdd")
+
+
 _ZONE_SUFFIX = r"[T ]\d{1,2}:\d{2}.*(Z|[+-]\d{2}(:?\d{2})?)$"
 _DATE_ONLY = r"^\d{4}-\d{1,2}-\d{1,2}$"
 

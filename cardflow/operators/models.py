@@ -117,7 +117,7 @@ def customer_spend_segments(tx_parts: DataFrame, k: int = 5, seed: int = 42) ->
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-        KMeans(featuresCol="_features", predictionCol="SEGMENT", k=k, seed=seed, maxIter=50),
+        KMeans(featuresCol="_features", predictionCol="SEGMENT", k=k, seed=seed, maxIter=20),
     ])
     model = pipeline.fit(profiles)
     out = model.transform(profiles)

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.functions import calendar_date, time_id_day, time_id_month, time_id_year
+from cardflow.functions import key_date
 from cardflow.operators.joins import skew_safe_join
 
 # Dimension tables up to this many rows are broadcast to the join.
@@ -28,30 +28,36 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def quarantine_reasons(tx: DataFrame) -> DataFrame:
-    """Clean transactions with ``REASONS``: every check the row fails,
-    sorted; an empty array for rows fit for billing."""
-    real_date = calendar_date(time_id_year("TIMEID"), time_id_month("TIMEID"), time_id_day("TIMEID"))
-    checks = [
-        ("bad_date", F.col("TIMEID").isNull() | real_date.isNull()),
+def _checks() -> list[tuple[str, F.Column]]:
+    """Quarantine checks in ascending order of their names."""
+    return [
+        ("bad_date", key_date("TIMEID").isNull()),
         ("no_branch", F.col("BRANCH_CODE").isNull()),
         ("no_card", F.col("CUST_CC_NO").isNull()),
         ("no_id", F.col("TRANSACTION_ID").isNull()),
         ("no_ssn", F.col("CUST_SSN").isNull()),
         ("no_value", F.col("TRANSACTION_VALUE").isNull()),
     ]
-    reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda r: r.isNotNull())
-    return tx.withColumn("REASONS", F.array_sort(reasons))
+
+
+def _fails() -> F.Column:
+    return reduce(lambda a, b: a | b, [cond for _, cond in _checks()])
 
 
 def transaction_quarantine(tx: DataFrame) -> DataFrame:
-    """Transactions unfit for billing or reporting, with all their reasons."""
-    return quarantine_reasons(tx).where(F.size("REASONS") > 0)
+    """Transactions unfit for billing or reporting, with ``REASONS``: every
+    check the row fails, in ascending order.
+
+    The reasons are joined and split as text, which keeps the expression
+    inside generated code; the check names hold no comma.
+    """
+    joined = F.concat_ws(",", *[F.when(cond, F.lit(name)) for name, cond in _checks()])
+    return tx.where(_fails()).withColumn("REASONS", F.split(joined, ","))
 
 
 def transactions_passing(tx: DataFrame) -> DataFrame:
     """Transactions that pass every quarantine check."""
-    return quarantine_reasons(tx).where(F.size("REASONS") == 0).drop("REASONS")
+    return tx.where(~_fails())
 
 
 def orphan_transactions(tx: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:

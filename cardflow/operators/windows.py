@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.functions import calendar_date, cents, from_cents
+from cardflow.functions import cents, from_cents, key_date
 
 # Transaction ids per block in the running-total prefix sum.
 ID_BLOCK_BITS = 20
@@ -62,14 +62,7 @@ def running_total_per_card(tx: DataFrame) -> DataFrame:
 
 def _card_days(tx: DataFrame) -> DataFrame:
     """One row per (card, real calendar date) with its row count and cents."""
-    parts = tx.select(
-        "CUST_CC_NO", "TRANSACTION_VALUE",
-        calendar_date(
-            F.substring("TIMEID", 1, 4).try_cast("int"),
-            F.substring("TIMEID", 5, 2).try_cast("int"),
-            F.substring("TIMEID", 7, 2).try_cast("int"),
-        ).alias("DATE"),
-    )
+    parts = tx.select("CUST_CC_NO", "TRANSACTION_VALUE", key_date("TIMEID").alias("DATE"))
     return parts.where(F.col("CUST_CC_NO").isNotNull() & F.col("DATE").isNotNull()).groupBy("CUST_CC_NO", "DATE").agg(
         F.count(F.lit(1)).alias("DAY_COUNT"),
         F.sum(cents("TRANSACTION_VALUE")).alias("_dc"),

@@ -149,17 +149,21 @@ def transaction_quarantine(spark: SparkSession, data_dir: str, root: str | None
     return spark.read.parquet(f"{root}/quarantine")
 
 
-def monthly_statements(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def monthly_statements(spark: SparkSession, data_dir: str, target: str | None = None,
+                       files_per_month: int = 1) -> DataFrame:
     """Write every card's monthly statement, partitioned by year and month.
 
-    A rerun replaces only the months it writes (dynamic partition
-    overwrite).
+    Rows are shuffled to ``files_per_month`` writers per month (by a hash
+    of the card), so each month folder gets that many files however the
+    statements were partitioned before. A rerun replaces only the months it
+    writes (dynamic partition overwrite).
     """
     target = target or shared_dir(spark, "statements")
     i = CardInputs(spark, data_dir)
     statements = reports.monthly_statements(i.transaction_parts, i.current_customers)
-    statements.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("YEAR", "MONTH").parquet(target)
+    writer_slot = F.pmod(F.xxhash64("CUST_CC_NO"), F.lit(files_per_month))
+    statements.repartition("YEAR", "MONTH", writer_slot).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("YEAR", "MONTH").parquet(target)
     return spark.read.parquet(target).select(*statements.columns)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow import schemas
-from cardflow.functions import calendar_date, cents, from_cents, time_id_day, time_id_month, time_id_year
+from cardflow.functions import cents, from_cents, key_date
 from cardflow.operators import cleaning, updates, upserts
 from cardflow.operators.history import day_end
 from cardflow.plans.inputs import CardInputs
@@ -153,9 +153,7 @@ def daily_totals_with_late(spark: SparkSession, raw_stream: DataFrame, root: str
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         clean = cleaning.clean_transactions(batch)
-        dated = clean.withColumn(
-            "DATE", calendar_date(time_id_year("TIMEID"), time_id_month("TIMEID"), time_id_day("TIMEID"))
-        ).where(F.col("DATE").isNotNull())
+        dated = clean.withColumn("DATE", key_date("TIMEID")).where(F.col("DATE").isNotNull())
         closes = day_end(F.date_add(F.col("DATE"), GRACE_DAYS))
         marked = dated.withColumn("_on_time", F.col("RECEIVED_AT") < closes).persist()
         marked.groupBy("DATE").agg(
