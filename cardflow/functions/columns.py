@@ -50,12 +50,23 @@ def phone_with_area_code(local_number: ColumnLike, area_code: str) -> Column:
 
 
 def time_id(year: ColumnLike, month: ColumnLike, day: ColumnLike) -> Column:
-    """``yyyyMMdd`` day key as text; no calendar check, null if a part is null."""
-    return F.concat(
-        _c(year).cast("string"),
-        F.lpad(_c(month).cast("string"), 2, "0"),
-        F.lpad(_c(day).cast("string"), 2, "0"),
+    """``yyyyMMdd`` day key as text; no calendar check, null if a part is null.
+
+    The year's text, then month and day each left-padded with ``0`` to two
+    characters. For four-digit years and two-digit parts the key is built
+    as one number turned into text, which is cheaper than joining three
+    padded strings and gives the same text; other widths take the text
+    path.
+    """
+    y, m, d = _c(year), _c(month), _c(day)
+    as_text = F.concat(
+        y.cast("string"),
+        F.lpad(m.cast("string"), 2, "0"),
+        F.lpad(d.cast("string"), 2, "0"),
     )
+    usual = y.between(1000, 9999) & m.between(0, 99) & d.between(0, 99)
+    as_number = (y.cast("bigint") * 10000 + m.cast("bigint") * 100 + d.cast("bigint")).cast("string")
+    return F.when(usual, as_number).otherwise(as_text)
 
 
 def time_id_year(timeid: ColumnLike) -> Column:

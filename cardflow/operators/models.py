@@ -108,11 +108,13 @@ def customer_spend_segments(tx_parts: DataFrame, k: int = 5, seed: int = 42) ->
     the per-type spend shares, standardised. The segment number is the
     cluster index; segments are comparable within one run.
     """
+    # The profiles feed several k-means passes and the final scoring; an
+    # eager checkpoint to the shared folder computes them once.
     profiles = spend_profiles(tx_parts).withColumns({
         "_log_monthly": F.log1p(F.greatest(F.col("MONTHLY_VALUE"), F.lit(0.0))),
         "_log_tx": F.log1p(F.col("TRANSACTIONS").cast("double")),
         "_months": F.col("ACTIVE_MONTHS").cast("double"),
-    })
+    }).checkpoint()
     inputs = ["_log_monthly", "_log_tx", "_months", *[f"SHARE_{k_}" for k_ in PIVOT_TYPES]]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="_raw"),
