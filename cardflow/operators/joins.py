@@ -3,10 +3,12 @@
 Card data is skewed by nature: one fleet account can hold a tenth or more
 of all transactions. A plain shuffle join sends every row of that key to
 one task. :func:`skew_safe_join` finds the hot keys of the large side with
-an exact, map-side-combined count, spreads their rows over ``salts``
-sub-keys by a hash of the row (deterministic, so a retried task recomputes
-the same split), and copies only the matching small-side rows to every
-sub-key. Keys below the threshold are joined as usual.
+an exact, map-side-combined count, spreads each hot key's rows over
+``ceil(rows / min_rows)`` sub-keys by a hash of the row (deterministic, so
+a retried task recomputes the same split), and copies only the matching
+small-side rows to every sub-key of their key. No (key, sub-key) bucket
+then holds more than about ``min_rows`` rows, however large the key grows.
+Keys below the threshold are joined as usual.
 
 The hot-key set is broadcast. Its size is bounded: at most
 ``rows / min_rows`` keys can reach ``min_rows`` rows.
@@ -17,14 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with at least this many rows on the large side is split.
+# A key with at least this many rows on the large side is split into
+# sub-keys of at most about this many rows each.
 HOT_KEY_ROWS = 2_000_000
-# Number of sub-keys a hot key is spread over.
-SALTS = 64
 
 
 def hot_keys(df: DataFrame, keys: list[str], min_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Distinct non-null key tuples of ``df`` that occur at least ``min_rows`` times."""
+    """Non-null key tuples of ``df`` that occur at least ``min_rows`` times,
+    with ``_salts``, the number of sub-keys to spread each over."""
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
@@ -33,13 +35,12 @@ def hot_keys(df: DataFrame, keys: list[str], min_rows: int = HOT_KEY_ROWS) -> Da
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") >= F.lit(min_rows))
-        .select(*keys)
+        .select(*keys, F.ceil(F.col("_rows") / F.lit(min_rows)).cast("int").alias("_salts"))
     )
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, pairs: list[tuple[str, str]],
-                   how: str = "inner", min_rows: int = HOT_KEY_ROWS,
-                   salts: int = SALTS, condition=None) -> DataFrame:
+                   how: str = "inner", min_rows: int = HOT_KEY_ROWS, condition=None) -> DataFrame:
     """Join ``big`` to ``small`` on ``big[a] == small[b]`` for each pair.
 
     ``how`` is ``inner`` or ``left`` (rows of ``big`` kept). ``condition``,
@@ -51,20 +52,21 @@ def skew_safe_join(big: DataFrame, small: DataFrame, pairs: list[tuple[str, str]
         raise ValueError("how must be 'inner' or 'left'")
     big_keys = [a for a, _ in pairs]
     small_keys = [b for _, b in pairs]
-    hot = hot_keys(big, big_keys, min_rows).withColumn("_hot", F.lit(True))
+    hot = hot_keys(big, big_keys, min_rows)
 
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     big_marked = big.join(F.broadcast(hot), big_keys, "left")
     big_salted = big_marked.withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
-    ).drop("_hot")
+        "_salt", F.when(F.col("_salts").isNotNull(), F.pmod(row_hash, F.col("_salts"))).otherwise(F.lit(0)).cast("int")
+    ).drop("_salts")
 
-    hot_small = hot.select(*[F.col(a).alias(b) for a, b in pairs], "_hot")
+    hot_small = hot.select(*[F.col(a).alias(b) for a, b in pairs], "_salts")
     small_marked = small.join(F.broadcast(hot_small), small_keys, "left")
     small_salted = small_marked.withColumn(
         "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("_hot")
+        F.explode(F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1))
+                  .otherwise(F.array(F.lit(0)))),
+    ).drop("_salts")
 
     b = big_salted.alias("_b")
     s = small_salted.alias("_s")

@@ -87,7 +87,7 @@ def test_rolling_and_streaks_agree_with_daily_counts(tx):
 def test_skew_safe_join_equals_plain_join(spark, tx, how):
     holders = spark.createDataFrame([("HOT", "fleet"), ("HOT", "spare"), ("C1", "one"), ("NONE", "x")],
                                     "CARD string, LABEL string")
-    salted = skew_safe_join(tx, holders, [("CUST_CC_NO", "CARD")], how=how, min_rows=100, salts=8)
+    salted = skew_safe_join(tx, holders, [("CUST_CC_NO", "CARD")], how=how, min_rows=100)
     plain = tx.join(holders, tx["CUST_CC_NO"] == holders["CARD"], how)
     assert sorted(map(repr, salted.collect())) == sorted(map(repr, plain.select(*salted.columns).collect()))
     assert salted.where("CUST_CC_NO = 'HOT'").count() == 2 * tx.where("CUST_CC_NO = 'HOT'").count()
