@@ -25,8 +25,9 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write finished, ascending."""
+def committed_versions(spark: SparkSession, root: str, prefix: str = _PREFIX) -> list[int]:
+    """Numbers of the ``<prefix><n>`` folders under ``root`` whose write
+    finished (``_SUCCESS`` present), ascending."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -34,10 +35,10 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
+        if status.isDirectory() and name.startswith(prefix):
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
-                out.append(int(name[len(_PREFIX):]))
+                out.append(int(name[len(prefix):]))
     return sorted(out)
 
 

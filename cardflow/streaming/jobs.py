@@ -85,24 +85,71 @@ def latest_result(spark: SparkSession, root: str) -> DataFrame | None:
 # Transactions -------------------------------------------------------------
 
 def ingest_transactions(spark: SparkSession, raw_stream: DataFrame, root: str,
-                        available_now: bool = True) -> DataFrame | None:
-    """Upsert landing transactions into ``<root>/current``, batch by batch.
-
-    Each batch is merged into the keyed current table (latest arrival
-    wins); rows without an id go to ``<root>/quarantine``. Returns the
-    current table once all available input is read.
+                        available_now: bool = True) -> DataFrame:
+    """Merge landing transactions into the current table, batch by batch.
+
+    Each batch writes the latest version of its own rows per id to
+    ``<root>/changes/batch_id=<n>`` and its rows without an id to
+    ``<root>/quarantine``, so writing costs the size of the batch, not of
+    the table. The current table is the latest version per id over the
+    compacted base and the change sets after it (see
+    :func:`current_transactions` and :func:`compact_transactions`).
     """
-    table = KeyedTable(spark, f"{root}/current", upserts.latest_transactions)
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         clean = cleaning.clean_transactions(batch).persist()
         upserts.transactions_without_id(clean).write.mode("overwrite").parquet(
             _batch_path(f"{root}/quarantine", batch_id))
-        table.upsert(clean.where(F.col("TRANSACTION_ID").isNotNull()))
+        upserts.latest_transactions(clean.where(F.col("TRANSACTION_ID").isNotNull())).write.mode(
+            "overwrite").parquet(_batch_path(f"{root}/changes", batch_id))
         clean.unpersist()
 
     _run(raw_stream, sink, f"{root}/_checkpoint", available_now)
-    return table.read()
+    return current_transactions(spark, root)
+
+
+_CHANGES = "batch_id="
+_BASE = "upto="
+
+
+def current_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The current transaction table: latest version per id over the last
+    committed base and every change set written after it."""
+    columns = [f.name for f in schemas.CLEAN_TRANSACTION.fields]
+    bases = committed_versions(spark, f"{root}/base", _BASE)
+    upto = bases[-1] if bases else -1
+    parts = []
+    if bases:
+        parts.append(spark.read.parquet(f"{root}/base/{_BASE}{upto:06d}").select(*columns))
+    if committed_versions(spark, f"{root}/changes", _CHANGES):
+        changes = spark.read.parquet(f"{root}/changes")
+        parts.append(changes.where(F.col("batch_id") > F.lit(upto)).select(*columns))
+    if not parts:
+        return spark.createDataFrame([], schemas.CLEAN_TRANSACTION)
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return upserts.latest_transactions(merged)
+
+
+def compact_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Fold the change sets into a new base, ``<root>/base/upto=<n>``.
+
+    Readers switch to the new base only once its write has committed, so
+    compaction can run beside the stream; it is idempotent.
+    """
+    batches = committed_versions(spark, f"{root}/changes", _CHANGES)
+    bases = committed_versions(spark, f"{root}/base", _BASE)
+    if not batches or (bases and bases[-1] >= batches[-1]):
+        return current_transactions(spark, root)
+    target = f"{root}/base/{_BASE}{batches[-1]:06d}"
+    # Changes newer than the last batch seen here stay in the change sets.
+    columns = [f.name for f in schemas.CLEAN_TRANSACTION.fields]
+    parts = [spark.read.parquet(f"{root}/changes").where(
+        (F.col("batch_id") > F.lit(bases[-1] if bases else -1)) & (F.col("batch_id") <= F.lit(batches[-1]))
+    ).select(*columns)]
+    if bases:
+        parts.append(spark.read.parquet(f"{root}/base/{_BASE}{bases[-1]:06d}").select(*columns))
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    upserts.latest_transactions(merged).write.mode("overwrite").parquet(target)
+    return current_transactions(spark, root)
 
 
 def incremental_transaction_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -226,30 +273,25 @@ def streaming_edit_apply(spark: SparkSession, data_dir: str, root: str | None =
 def ingest_feed_stream(spark: SparkSession, line_stream: DataFrame, root: str, feed: str = "transaction",
                        available_now: bool = True) -> DataFrame:
     """Parse landing lines as they arrive; good records to ``<root>/good``,
-    bad lines to ``<root>/quarantine``, each line once.
+    bad lines to ``<root>/quarantine``, each (file, line) once.
 
-    A line already stored by an earlier batch (a file delivered twice) is
-    skipped; the check looks only at earlier batches, so replaying a batch
-    rewrites its own output unchanged.
+    Lines seen before (a file delivered twice) are dropped by Spark's
+    streaming deduplication, whose state of seen (file, line) keys lives in
+    the checkpoint, so the check costs a state lookup per new line rather
+    than a read of everything stored. A replayed batch sees the state as it
+    was before that batch and rewrites its own output unchanged.
     """
-    def stored_keys(path: str, batch_id: int) -> DataFrame:
-        if not committed_any(spark, path):
-            return spark.createDataFrame([], "FILE_NAME string, LINE_NO bigint")
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id).select("FILE_NAME", "LINE_NO")
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         classified = feeds.classify_lines(batch, feed).persist()
-        good = feeds.good_records(classified, feed)
-        bad = classified.where(F.col("REASON").isNotNull()).select(
-            F.lit(feed).alias("FEED"), "FILE_NAME", "LINE_NO", "LINE", "REASON")
-        seen = stored_keys(f"{root}/good", batch_id).unionByName(stored_keys(f"{root}/quarantine", batch_id))
-        good.join(seen, ["FILE_NAME", "LINE_NO"], "left_anti").select(*good.columns).write.mode(
-            "overwrite").parquet(_batch_path(f"{root}/good", batch_id))
-        bad.join(seen, ["FILE_NAME", "LINE_NO"], "left_anti").select(*bad.columns).write.mode(
-            "overwrite").parquet(_batch_path(f"{root}/quarantine", batch_id))
+        feeds.good_records(classified, feed).write.mode("overwrite").parquet(
+            _batch_path(f"{root}/good", batch_id))
+        classified.where(F.col("REASON").isNotNull()).select(
+            F.lit(feed).alias("FEED"), "FILE_NAME", "LINE_NO", "LINE", "REASON"
+        ).write.mode("overwrite").parquet(_batch_path(f"{root}/quarantine", batch_id))
         classified.unpersist()
 
-    _run(line_stream.where(F.col("feed") == F.lit(feed)), sink, f"{root}/_checkpoint", available_now)
+    new_lines = line_stream.where(F.col("feed") == F.lit(feed)).dropDuplicates(["file_name", "line_no"])
+    _run(new_lines, sink, f"{root}/_checkpoint", available_now)
     good_schema = "FILE_NAME string, LINE_NO bigint, " + ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in feeds.FEED_SCHEMAS[feed].fields)
     return _read_batches(spark, f"{root}/good", good_schema)

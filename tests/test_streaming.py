@@ -63,6 +63,12 @@ def test_transaction_ingest_survives_restart_and_replay(spark, small_dir, tmp_pa
     final = jobs.ingest_transactions(spark, jobs.read_stream(spark, str(src), schemas.RAW_TRANSACTION), root)
     expected = upserts.latest_transactions(cleaning.clean_transactions(raw))
     assert rows(final) == rows(expected)
+    compacted = jobs.compact_transactions(spark, root)
+    assert rows(compacted) == rows(expected)
+    assert rows(jobs.compact_transactions(spark, root)) == rows(expected)
+    land(files, src)
+    again = jobs.ingest_transactions(spark, jobs.read_stream(spark, str(src), schemas.RAW_TRANSACTION), root)
+    assert rows(again) == rows(expected)
     quarantined = spark.read.parquet(f"{root}/quarantine").count()
     assert quarantined == cleaning.clean_transactions(raw).where("TRANSACTION_ID is null").count()
 
