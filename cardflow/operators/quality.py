@@ -139,34 +139,43 @@ def loan_conflicts(loans: DataFrame) -> DataFrame:
     return loans.join(ids, "Application_ID", "left_semi").dropDuplicates()
 
 
-def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, nulls and distinct non-null values of every column of ``df``.
+def _as_text(df: DataFrame, name: str) -> F.Column:
+    """A column's values as text that is equal exactly when the values are
+    (floating zero of either sign counts once, as in Spark's own distinct)."""
+    c = F.col(name)
+    if dict(df.dtypes)[name] in ("double", "float"):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return c.cast("string")
+
 
-    One aggregation job per table; Spark evaluates the distinct counts
-    with one expand-and-aggregate pass, deduplicating map-side first.
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Rows, nulls and distinct non-null values of every column of ``df``,
+    and the table's count of duplicate rows.
+
+    Distinct values are counted on narrow (column, value) pairs: every row
+    is exploded into one small pair per column, pairs are deduplicated on
+    the mappers first and shuffled once, and each column's distinct pairs
+    are counted. This moves only the distinct values of each column, not a
+    full-width copy of the row per column.
     """
     cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    aggs = [F.count(F.lit(1)).alias("_rows"), F.count_distinct(row).alias("_distinct_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-    stats = df.agg(*aggs)
-    per_col = [
-        F.struct(
-            F.lit(c).alias("COLUMN_NAME"),
-            (F.col("_rows") - F.col(f"_nn{i}")).alias("NULLS"),
-            F.col(f"_d{i}").alias("DISTINCT_VALUES"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return stats.select(
-        F.lit(table_name).alias("TABLE_NAME"), "_rows",
-        (F.col("_rows") - F.col("_distinct_rows")).alias("DUPLICATE_ROWS"),
-        F.explode(F.array(*per_col)).alias("_c"),
-    ).select(
-        "TABLE_NAME", "_c.COLUMN_NAME", F.col("_rows").alias("ROWS"), "_c.NULLS", "_c.DISTINCT_VALUES",
-        "DUPLICATE_ROWS",
+    totals = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(cols)])
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_i"), _as_text(df, c).alias("_v")) for i, c in enumerate(cols)
+    ])).alias("_p")).select("_p._i", "_p._v").where(F.col("_v").isNotNull())
+    distinct = pairs.distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("DISTINCT_VALUES"))
+    distinct_rows = df.groupBy(*cols).agg(F.lit(1).alias("_one")).agg(F.count(F.lit(1)).alias("_drows"))
+    spark = df.sparkSession
+    names = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "_i int, COLUMN_NAME string")
+    one = F.lit(1).alias("_k")
+    whole = totals.select("*", one).join(distinct_rows.select("*", one), "_k")
+    per_col = names.join(distinct, "_i", "left").select("*", one).join(whole, "_k")
+    nulls = F.col("_rows") - F.element_at(F.array(*[F.col(f"_nn{i}") for i in range(len(cols))]), F.col("_i") + 1)
+    return per_col.select(
+        F.lit(table_name).alias("TABLE_NAME"), "COLUMN_NAME", F.col("_rows").alias("ROWS"),
+        nulls.alias("NULLS"),
+        F.coalesce("DISTINCT_VALUES", F.lit(0)).cast("bigint").alias("DISTINCT_VALUES"),
+        (F.col("_rows") - F.col("_drows")).alias("DUPLICATE_ROWS"),
     )
 
 
