@@ -311,20 +311,28 @@ def branch_ranking_by_state(tx: DataFrame, current_branch: DataFrame) -> DataFra
     )
 
 
+# Hash slots per state in the first ranking pass of top_customers_per_state.
+STATE_SLOTS = 256
+
+
 def top_customers_per_state(tx: DataFrame, current: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` largest spenders per home state.
 
-    Totals are computed per SSN before the join; the per-state ranking is a
-    window over one row per customer, so the largest state holds at most
-    as many rows as it has customers.
+    Totals are computed per SSN before the join. Ranking is two-phase: the
+    top ``k`` of each (state, hash slot of the SSN), then the top ``k`` of
+    each state among those, so no task ranks a whole state's customers.
     """
     totals = tx.where(F.col("CUST_SSN").isNotNull()).groupBy("CUST_SSN").agg(
         money_sum("TRANSACTION_VALUE").alias("TOTAL"),
     ).where(F.col("TOTAL").isNotNull())
-    joined = current.select("SSN", "CUST_STATE").join(totals, current["SSN"] == totals["CUST_SSN"], "inner")
-    w = Window.partitionBy("CUST_STATE").orderBy(F.col("TOTAL").desc(), F.col("SSN").asc())
-    return joined.select("CUST_STATE", "SSN", "TOTAL", F.row_number().over(w).alias("STATE_RANK")) \
-        .where(F.col("STATE_RANK") <= k).select("CUST_STATE", "STATE_RANK", "SSN", "TOTAL")
+    joined = current.select("SSN", "CUST_STATE").join(totals, current["SSN"] == totals["CUST_SSN"], "inner") \
+        .select("CUST_STATE", "SSN", "TOTAL", F.pmod(F.xxhash64("SSN"), F.lit(STATE_SLOTS)).alias("_slot"))
+    order = [F.col("TOTAL").desc(), F.col("SSN").asc()]
+    first = joined.withColumn("_r", F.row_number().over(Window.partitionBy("CUST_STATE", "_slot").orderBy(*order)))
+    w = Window.partitionBy("CUST_STATE").orderBy(*order)
+    return first.where(F.col("_r") <= k).select(
+        "CUST_STATE", "SSN", "TOTAL", F.row_number().over(w).alias("STATE_RANK")
+    ).where(F.col("STATE_RANK") <= k).select("CUST_STATE", "STATE_RANK", "SSN", "TOTAL")
 
 
 def cross_state_spend(tx: DataFrame, current: DataFrame, current_branch: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from cardflow.operators import (
     loans,
     lookups,
     models,
+    monitoring,
     quality,
     reports,
     snapshots,
@@ -388,3 +389,13 @@ def fetch_loan_pages(spark: SparkSession, data_dir: str, timeout: float = 10.0)
     """Fetch every loan page url of the fetch log again, on the executors."""
     urls = CardInputs(spark, data_dir).loan_responses.select("url").distinct()
     return http.fetch_json(urls, timeout=timeout)
+
+
+def arrival_lag_profile(spark: SparkSession, data_dir: str, grace_days: int = monitoring.GRACE_DAYS) -> DataFrame:
+    """How late transactions land, per purchase month."""
+    return monitoring.arrival_lag_profile(CardInputs(spark, data_dir).transactions, grace_days)
+
+
+def transaction_type_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw spellings of each transaction type and their share."""
+    return monitoring.transaction_type_variants(CardInputs(spark, data_dir).transactions)

@@ -22,3 +22,27 @@ def test_profile_matches_direct_counts(spark, odd_dir):
             expected[(t, c)] = (n, df.where(F.col(c).isNull()).count(),
                                 df.where(F.col(c).isNotNull()).select(c).distinct().count(), dup)
     assert got == expected
+
+
+def test_arrival_lag_profile_matches_direct_lags(spark, small_dir):
+    import datetime
+
+    from cardflow.operators.monitoring import arrival_lag_profile
+    tx = CardInputs(spark, small_dir).transactions
+    got = {(r.YEAR, r.MONTH): r for r in arrival_lag_profile(tx).collect()}
+    pdf = tx.select("TIMEID", "RECEIVED_AT").toPandas()
+    expect = {}
+    for t, rcv in zip(pdf.TIMEID, pdf.RECEIVED_AT):
+        try:
+            day = datetime.date(int(t[:4]), int(t[4:6]), int(t[6:8]))
+        except (TypeError, ValueError):
+            continue
+        landed = rcv.to_pydatetime()
+        if landed.tzinfo is not None:
+            landed = landed.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        expect.setdefault((day.year, day.month), []).append((landed.date() - day).days)
+    assert set(got) == set(expect)
+    for key, lags in expect.items():
+        r = got[key]
+        assert (r.ROWS, r.LATE_ROWS, r.MAX_LAG_DAYS) == (len(lags), sum(x > 2 for x in lags), max(lags))
+        assert r.P50_LAG_DAYS in lags and r.P90_LAG_DAYS in lags
