@@ -15,17 +15,24 @@ _PRELUDE = "_clean_tables.sql"
 _EXTRA = {
     "update_customers": ["_edit_winners.sql"],
     "edit_rejections": ["_edit_winners.sql"],
+    "streaming_edit_apply": ["_edit_winners.sql"],
+}
+# Streaming jobs whose final result equals a batch query's.
+_SAME_AS = {
+    "incremental_transaction_ingest": "transaction_upsert_merge",
+    "streaming_edit_apply": "update_customers",
+    "streaming_feed_ingest": "parse_transaction_feed",
 }
 
 
 def names() -> list[str]:
     """Query names that have a DuckDB statement."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
+    return sorted({p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_")} | set(_SAME_AS))
 
 
 def statement(name: str) -> str:
     """The complete DuckDB statement for query ``name``."""
     parts = [(SQL_DIR / _PRELUDE).read_text()]
     parts += [(SQL_DIR / extra).read_text() for extra in _EXTRA.get(name, [])]
-    parts.append((SQL_DIR / f"{name}.sql").read_text())
+    parts.append((SQL_DIR / f"{_SAME_AS.get(name, name)}.sql").read_text())
     return "WITH " + "\n".join(parts)
