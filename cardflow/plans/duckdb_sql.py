@@ -17,6 +17,8 @@ _EXTRA = {
     "edit_rejections": ["_edit_winners.sql"],
     "streaming_edit_apply": ["_edit_winners.sql"],
 }
+# Statements whose WITH list holds a recursive query.
+_RECURSIVE = {"customer_identity_clusters"}
 # Streaming jobs whose final result equals a batch query's.
 _SAME_AS = {
     "incremental_transaction_ingest": "transaction_upsert_merge",
@@ -35,4 +37,4 @@ def statement(name: str) -> str:
     parts = [(SQL_DIR / _PRELUDE).read_text()]
     parts += [(SQL_DIR / extra).read_text() for extra in _EXTRA.get(name, [])]
     parts.append((SQL_DIR / f"{_SAME_AS.get(name, name)}.sql").read_text())
-    return "WITH " + "\n".join(parts)
+    return ("WITH RECURSIVE " if name in _RECURSIVE else "WITH ") + "\n".join(parts)
