@@ -231,32 +231,46 @@ def streaming_daily_totals_late(spark: SparkSession, data_dir: str, root: str |
 # Customer edits -----------------------------------------------------------
 
 def apply_edit_stream(spark: SparkSession, current: DataFrame, edit_stream: DataFrame, root: str,
-                      available_now: bool = True) -> DataFrame | None:
+                      available_now: bool = True) -> DataFrame:
     """Apply change requests as they arrive to the stored customer table.
 
-    The winning edit per (SSN, field) is kept in ``<root>/winners`` (an
-    upsert keyed by SSN and field, highest ``SEQ`` wins), so an edit that
-    arrives after a higher-numbered one never overrides it. Each batch then
-    writes the customer table with all winners applied to
-    ``<root>/customers`` and the batch's unusable edits to
-    ``<root>/rejected``.
+    Each batch stores its edits in ``<root>/edits`` and its unusable edits
+    (unknown field or SSN) in ``<root>/rejected``. It then recomputes only
+    the customers its edits touch, from all their stored edits, and writes
+    those rows to ``<root>/customers`` under the batch id; the work grows
+    with the batch, not with the customer table. Because every such row is
+    rebuilt from all edits so far, an edit that arrives after a
+    higher-numbered one never overrides it. The current table is the
+    starting snapshot overlaid with each customer's latest rewritten row
+    (see :func:`edited_customers`).
     """
-    def keep_winners(rows: DataFrame) -> DataFrame:
-        return updates.winning_edits(current, rows).select(*updates.EDIT_COLUMNS)
-
-    winners = KeyedTable(spark, f"{root}/winners", keep_winners)
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        edits = batch.select(*updates.EDIT_COLUMNS).persist()
-        updates.edit_rejections(current, edits).where(F.col("REASON") != "superseded").write.mode(
+        edits = batch.select(*updates.EDIT_COLUMNS)
+        edits.write.mode("overwrite").parquet(_batch_path(f"{root}/edits", batch_id))
+        stored = spark.read.parquet(_batch_path(f"{root}/edits", batch_id))
+        updates.edit_rejections(current, stored).where(F.col("REASON") != "superseded").write.mode(
             "overwrite").parquet(_batch_path(f"{root}/rejected", batch_id))
-        all_winners = winners.upsert(edits)
-        updates.update_customers(current, all_winners).write.mode("overwrite").parquet(
-            version_path(f"{root}/customers", batch_id + 1))
-        edits.unpersist()
+        touched = stored.select(F.col("SSN").cast("int").alias("SSN")).distinct()
+        so_far = spark.read.parquet(f"{root}/edits").where(F.col("batch_id") <= F.lit(batch_id)) \
+            .select(*updates.EDIT_COLUMNS).join(touched.select(F.col("SSN").cast("bigint")), "SSN", "left_semi")
+        rewritten = updates.update_customers(current.join(touched, "SSN", "left_semi"), so_far)
+        rewritten.write.mode("overwrite").parquet(_batch_path(f"{root}/customers", batch_id))
 
     _run(edit_stream, sink, f"{root}/_checkpoint", available_now)
-    return latest_result(spark, f"{root}/customers")
+    return edited_customers(spark, current, root)
+
+
+def edited_customers(spark: SparkSession, current: DataFrame, root: str) -> DataFrame:
+    """The customer table after every stored batch of edits: per SSN, the
+    row rewritten by the latest batch, else the starting row."""
+    columns = current.columns
+    start = current.select(*columns, F.lit(-1).cast("bigint").alias("_batch"))
+    if committed_versions(spark, f"{root}/customers", _CHANGES):
+        rewritten = spark.read.parquet(f"{root}/customers").select(
+            *columns, F.col("batch_id").cast("bigint").alias("_batch"))
+        start = start.unionByName(rewritten)
+    latest = start.groupBy("SSN").agg(F.max_by(F.struct(*columns), "_batch").alias("_row"))
+    return latest.select("_row.*")
 
 
 def streaming_edit_apply(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
