@@ -27,12 +27,29 @@ from cardflow.sources import catalog
 from cardflow.sources.keyed_table import KeyedTable
 
 
+# At most this many failed urls are named in the error; all are stored.
+NAMED_FAILURES = 1000
+
+
 class LoanLoadError(RuntimeError):
-    """Raised when some loan page did not load; the loan table is untouched."""
+    """Raised when some loan page did not load; the loan table is untouched.
+
+    ``failed_urls`` names the first failed urls in order; ``failed_count``
+    is how many failed, and ``report_path``, when set, holds the fetch
+    status of every failed url.
+    """
 
-    def __init__(self, failed_urls: list[str]):
+    def __init__(self, failed_urls: list[str], failed_count: int | None = None, report_path: str | None = None):
         self.failed_urls = failed_urls
-        super().__init__("loan pages failed to load: " + ", ".join(failed_urls))
+        self.failed_count = len(failed_urls) if failed_count is None else failed_count
+        self.report_path = report_path
+        more = self.failed_count - len(failed_urls)
+        text = "loan pages failed to load: " + ", ".join(failed_urls)
+        if more > 0:
+            text += f" and {more} more"
+        if report_path:
+            text += f" (all listed in {report_path})"
+        super().__init__(text)
 
 
 def _counts(spark: SparkSession, names: dict[str, str], label: str, extra: dict | None = None) -> DataFrame:
@@ -185,22 +202,28 @@ def loan_applications_dedup(spark: SparkSession, data_dir: str, root: str | None
     return catalog.read_parquet(spark, f"{root}/applications", schemas.LOAN_APPLICATION)
 
 
-def failed_loan_urls(responses: DataFrame) -> list[str]:
-    """Urls whose latest attempt did not load (at most one row per url)."""
-    status = loan_ops.loan_fetch_status(responses)
-    return sorted(r[0] for r in status.where(~F.col("SUCCEEDED")).select("URL").collect())
+def failed_loan_pages(responses: DataFrame) -> DataFrame:
+    """Fetch status of every url whose latest attempt did not load."""
+    return loan_ops.loan_fetch_status(responses).where(~F.col("SUCCEEDED"))
 
 
 def run_loan_etl(spark: SparkSession, responses: DataFrame, database: str, location: str | None = None
                  ) -> DataFrame:
     """Replace the loan table with the records of every url's latest page.
 
-    Fails with :class:`LoanLoadError` naming the failed urls, before any
-    write, when some url's latest attempt did not load.
+    When some url's latest attempt did not load, the loan table is not
+    touched: the status of every failed url is written to
+    ``<location>/failed_pages`` and :class:`LoanLoadError` is raised,
+    naming the first failed urls.
     """
-    failed = failed_loan_urls(responses)
-    if failed:
-        raise LoanLoadError(failed)
+    failed = failed_loan_pages(responses)
+    failed_count = failed.count()
+    if failed_count:
+        report = f"{location}/failed_pages" if location else None
+        if report:
+            failed.write.mode("overwrite").parquet(report)
+        named = [r[0] for r in failed.select("URL").orderBy("URL").limit(NAMED_FAILURES).collect()]
+        raise LoanLoadError(named, failed_count, report)
     latest = loan_ops.latest_attempts(responses)
     rows = loan_ops.loan_applications(loan_ops.loan_records_from_responses(latest))
     catalog.ensure_database(spark, database, location)

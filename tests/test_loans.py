@@ -61,7 +61,8 @@ def test_loan_load_fails_before_writing_and_succeeds_otherwise(spark, tmp_path):
     assert [r.Application_ID for r in loaded.collect()] == ["A1"]
     with pytest.raises(loads.LoanLoadError) as err:
         loads.run_loan_etl(spark, bad, db, str(tmp_path / "db"))
-    assert err.value.failed_urls == ["u2"]
+    assert err.value.failed_urls == ["u2"] and err.value.failed_count == 1
+    assert [r.URL for r in spark.read.parquet(err.value.report_path).collect()] == ["u2"]
     assert [r.Application_ID for r in spark.table(f"{db}.{schemas.LOAN_TABLE}").collect()] == ["A1"]
 
 
