@@ -25,7 +25,7 @@ from cardflow.operators.history import day_end
 from cardflow.plans.inputs import CardInputs
 from cardflow.session import shared_dir
 from cardflow.sources import feeds
-from cardflow.sources.keyed_table import KeyedTable, committed_versions, version_path
+from cardflow.sources.keyed_table import committed_versions, version_path
 
 # Days of grace after the purchase day before a row counts as late.
 GRACE_DAYS = 2
