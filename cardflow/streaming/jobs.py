@@ -180,6 +180,7 @@ def live_type_totals(spark: SparkSession, raw_stream: DataFrame, root: str,
 
 
 def streaming_type_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream a data folder's transactions into live per-type totals."""
     root = root or shared_dir(spark, "type_totals_stream")
     stream = table_stream(spark, data_dir, "card_transactions", schemas.RAW_TRANSACTION)
     return live_type_totals(spark, stream, root)
@@ -223,6 +224,7 @@ def daily_totals_with_late(spark: SparkSession, raw_stream: DataFrame, root: str
 
 
 def streaming_daily_totals_late(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream a data folder's transactions into daily totals with late rows apart."""
     root = root or shared_dir(spark, "daily_totals_stream")
     stream = table_stream(spark, data_dir, "card_transactions", schemas.RAW_TRANSACTION)
     return daily_totals_with_late(spark, stream, root)
@@ -274,7 +276,7 @@ def edited_customers(spark: SparkSession, current: DataFrame, root: str) -> Data
 
 
 def streaming_edit_apply(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    from cardflow.plans.inputs import CardInputs
+    """Stream a data folder's change requests into the customer table."""
     root = root or shared_dir(spark, "edit_stream")
     inputs = CardInputs(spark, data_dir)
     start = inputs.current_customers
@@ -312,6 +314,7 @@ def ingest_feed_stream(spark: SparkSession, line_stream: DataFrame, root: str, f
 
 
 def streaming_feed_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream a data folder's transaction landing lines into parsed records."""
     root = root or shared_dir(spark, "feed_stream")
     stream = table_stream(spark, data_dir, "feed_lines", schemas.FEED_LINE)
     return ingest_feed_stream(spark, stream, root)
