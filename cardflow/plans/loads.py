@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from cardflow import schemas
 from cardflow.operators import loans as loan_ops
 from cardflow.operators import models, quality, reports, updates, upserts
+from cardflow.operators import cleaning
 from cardflow.operators.cleaning import DEFAULT_AREA_CODE
 from cardflow.operators.snapshots import current_branches, current_customers
 from cardflow.plans.inputs import CardInputs
 from cardflow.session import shared_dir
 from cardflow.sources import catalog
 from cardflow.sources.keyed_table import KeyedTable
+from cardflow.sources.tables import read_json_lines
 
 
 # At most this many failed urls are named in the error; all are stored.
@@ -85,6 +87,36 @@ def run_card_etl(spark: SparkSession, data_dir: str, database: str, location: st
     return _counts(spark, names, "ROWS_LOADED")
 
 
+def run_card_etl_from_json(spark: SparkSession, paths: dict[str, str], database: str,
+                           location: str | None = None, area_code: str = DEFAULT_AREA_CODE,
+                           mode: str = "overwrite") -> DataFrame:
+    """The card ETL over JSON Lines files, as the source system lands them.
+
+    ``paths`` maps any of ``customer``, ``branch`` and ``transaction`` to a
+    file, folder or glob; each is read with its declared raw schema (no
+    inference), cleaned and stored. Transaction lines carry no arrival
+    time, so their ``RECEIVED_AT`` is null. Returns rows loaded per stored
+    table.
+    """
+    readers = {
+        "customer": (schemas.RAW_CUSTOMER, lambda df: cleaning.clean_customers(df, area_code), schemas.CUSTOMER_TABLE),
+        "branch": (schemas.RAW_BRANCH, cleaning.clean_branches, schemas.BRANCH_TABLE),
+        "transaction": (schemas.FEED_SCHEMAS["transaction"], cleaning.clean_transactions, schemas.TRANSACTION_TABLE),
+    }
+    unknown = set(paths) - set(readers)
+    if unknown:
+        raise ValueError(f"unknown inputs: {sorted(unknown)}")
+    tables = {}
+    for kind, path in paths.items():
+        schema, clean, name = readers[kind]
+        raw = read_json_lines(spark, path, schema)
+        if kind == "transaction":
+            raw = raw.withColumn("RECEIVED_AT", F.lit(None).cast("timestamp"))
+        tables[name] = clean(raw)
+    names = catalog.save_tables(spark, tables, database, mode, location)
+    return _counts(spark, names, "ROWS_LOADED")
+
+
 def card_etl_load(spark: SparkSession, data_dir: str, area_code: str = DEFAULT_AREA_CODE) -> DataFrame:
     """The card ETL into a new catalog database under the shared folder."""
     database = _fresh_database("card_system")

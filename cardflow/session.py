@@ -9,6 +9,7 @@ it, never to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,21 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def size_for_input(spark: SparkSession, input_bytes: int, target_bytes: int = 256 * 1024 * 1024) -> int:
+    """Size shuffles for a job reading ``input_bytes``.
+
+    Sets the initial shuffle partition count so each partition starts near
+    ``target_bytes`` (adaptive execution then merges small ones and splits
+    skewed ones), and the advisory size adaptive execution aims for.
+    Returns the partition count.
+    """
+    partitions = max(200, math.ceil(input_bytes / target_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", str(4 * target_bytes))
+    return partitions
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder configured for the session, if any."""
     sc = spark.sparkContext

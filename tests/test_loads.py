@@ -88,3 +88,33 @@ def test_jdbc_slices_cover_the_range_once():
         covered.append(len(hits))
     assert covered == [1] * 100
     assert slice_predicates("ID", 5, 5, 8) == ["(ID < 6 OR ID IS NULL)"]
+
+
+def test_card_etl_from_json_lines_matches_the_parquet_load(spark, small_dir, tmp_path):
+    from cardflow.sources.tables import read_json_lines
+    i = CardInputs(spark, small_dir)
+    paths = {}
+    for kind, table in (("customer", "card_customers"), ("branch", "bank_branches"),
+                        ("transaction", "card_transactions")):
+        folder = tmp_path / kind
+        i.raw(table).drop("RECEIVED_AT" if kind == "transaction" else "_none").write.json(str(folder))
+        paths[kind] = str(folder)
+    db = "json_" + tmp_path.name.replace("-", "_")
+    counts = {r.TABLE_NAME: r.ROWS_LOADED for r in
+              loads.run_card_etl_from_json(spark, paths, db, str(tmp_path / "db")).collect()}
+    assert counts["CDW_SAPP_CREDIT_CARD"] == i.raw("card_transactions").count()
+    assert rows(spark.table(f"{db}.CDW_SAPP_CUSTOMER")) == rows(i.customers)
+    assert rows(spark.table(f"{db}.CDW_SAPP_BRANCH")) == rows(i.branches)
+    stored = spark.table(f"{db}.CDW_SAPP_CREDIT_CARD").drop("RECEIVED_AT")
+    assert rows(stored) == rows(i.transactions.drop("RECEIVED_AT"))
+    assert read_json_lines(spark, paths["branch"]).count() == i.raw("bank_branches").count()
+
+
+def test_shuffle_sizing_follows_input(spark):
+    from cardflow.session import size_for_input
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert size_for_input(spark, 100 * 1024 ** 4) == 409600
+        assert size_for_input(spark, 10) == 200
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
