@@ -67,12 +67,23 @@ def _fresh_database(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+def clustered_by_day(tx: DataFrame) -> DataFrame:
+    """Transactions range-partitioned and sorted by day key before a write.
+
+    Each written file then covers a contiguous span of days, so readers
+    filtering on ``TIMEID`` (a month, a date range) skip whole files and
+    row groups by their min/max statistics. The range bounds come from a
+    sample, so a hot card or day does not make one file huge.
+    """
+    return tx.repartitionByRange("TIMEID").sortWithinPartitions("TIMEID")
+
+
 def card_tables(inputs: CardInputs) -> dict[str, DataFrame]:
     """The three clean card tables under their stored names."""
     return {
         schemas.CUSTOMER_TABLE: inputs.customers,
         schemas.BRANCH_TABLE: inputs.branches,
-        schemas.TRANSACTION_TABLE: inputs.transactions,
+        schemas.TRANSACTION_TABLE: clustered_by_day(inputs.transactions),
     }
 
 
@@ -112,7 +123,7 @@ def run_card_etl_from_json(spark: SparkSession, paths: dict[str, str], database:
         raw = read_json_lines(spark, path, schema)
         if kind == "transaction":
             raw = raw.withColumn("RECEIVED_AT", F.lit(None).cast("timestamp"))
-        tables[name] = clean(raw)
+        tables[name] = clustered_by_day(clean(raw)) if kind == "transaction" else clean(raw)
     names = catalog.save_tables(spark, tables, database, mode, location)
     return _counts(spark, names, "ROWS_LOADED")
 

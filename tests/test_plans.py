@@ -50,3 +50,12 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     text = plan(q.type_totals(spark, small_dir))
     schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert "TRANSACTION_TYPE" in schema and "CUST_SSN" not in schema and "RECEIVED_AT" not in schema
+
+
+def test_stored_transactions_prune_by_day(spark, small_dir, tmp_path):
+    from cardflow.plans import loads
+    db = "prune_" + tmp_path.name.replace("-", "_")
+    loads.run_card_etl(spark, small_dir, db, str(tmp_path / "db")).collect()
+    month = spark.table(f"{db}.CDW_SAPP_CREDIT_CARD").where("TIMEID BETWEEN '20200300' AND '20200399'")
+    text = plan(month)
+    assert "PushedFilters" in text and "TIMEID" in text.split("PushedFilters")[1][:300]
