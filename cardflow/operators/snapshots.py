@@ -63,29 +63,38 @@ def current_branches(branches: DataFrame) -> DataFrame:
     return latest_per_key(branches, "BRANCH_CODE", ["LAST_UPDATED", *BRANCH_TIE_ORDER])
 
 
+# Width of the time buckets that split one customer's versions, in seconds.
+HISTORY_BUCKET_SECONDS = 3600
+
+
 def customer_change_history(customers: DataFrame) -> DataFrame:
     """Dated versions of each customer with validity intervals.
 
     One version per (SSN, LAST_UPDATED), picked by the snapshot's tie rule.
     ``VALID_TO`` is the next version's ``VALID_FROM``; the latest version is
-    current. The window is partitioned by SSN, and a customer has only a
-    handful of versions, so no partition grows with the data.
+    current. The next version is found in two levels so that no task holds
+    all versions of one SSN: within each (SSN, hour) bucket by a window,
+    and across buckets by a window over one row per non-empty bucket.
     """
+    attrs = CUSTOMER_TIE_ORDER + ("CUST_CITY", "CUST_STATE", "CUST_COUNTRY")
     versions = (
         customers.where(F.col("SSN").isNotNull() & F.col("LAST_UPDATED").isNotNull())
         .groupBy("SSN", "LAST_UPDATED")
-        .agg(F.max(F.struct(*[F.col(c) for c in CUSTOMER_TIE_ORDER + ("CUST_CITY", "CUST_STATE", "CUST_COUNTRY")])).alias("_v"))
+        .agg(F.max(F.struct(*[F.col(c) for c in attrs])).alias("_v"))
+        .withColumn("_b", F.floor(F.unix_seconds("LAST_UPDATED") / F.lit(HISTORY_BUCKET_SECONDS)))
     )
-    by_time = Window.partitionBy("SSN").orderBy("LAST_UPDATED")
-    return versions.select(
+    in_bucket = Window.partitionBy("SSN", "_b").orderBy("LAST_UPDATED")
+    local = versions.withColumn("_next", F.lead("LAST_UPDATED").over(in_bucket))
+    buckets = versions.groupBy("SSN", "_b").agg(F.min("LAST_UPDATED").alias("_first"))
+    following = buckets.select(
+        "SSN", "_b", F.lead("_first").over(Window.partitionBy("SSN").orderBy("_b")).alias("_next_bucket"))
+    joined = local.join(following, ["SSN", "_b"])
+    return joined.select(
         "SSN",
         F.col("LAST_UPDATED").alias("VALID_FROM"),
-        F.lead("LAST_UPDATED").over(by_time).alias("VALID_TO"),
+        F.coalesce("_next", "_next_bucket").alias("VALID_TO"),
+        F.coalesce("_next", "_next_bucket").isNull().alias("IS_CURRENT"),
         *[F.col("_v")[c].alias(c) for c in CUSTOMER_ATTRIBUTES],
-    ).select(
-        "SSN", "VALID_FROM", "VALID_TO",
-        F.col("VALID_TO").isNull().alias("IS_CURRENT"),
-        *CUSTOMER_ATTRIBUTES,
     )
 
 

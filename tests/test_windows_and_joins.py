@@ -8,6 +8,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cardflow import schemas
 from cardflow.operators import cleaning, windows
@@ -91,3 +92,21 @@ def test_skew_safe_join_equals_plain_join(spark, tx, how):
     plain = tx.join(holders, tx["CUST_CC_NO"] == holders["CARD"], how)
     assert sorted(map(repr, salted.collect())) == sorted(map(repr, plain.select(*salted.columns).collect()))
     assert salted.where("CUST_CC_NO = 'HOT'").count() == 2 * tx.where("CUST_CC_NO = 'HOT'").count()
+
+
+def test_history_intervals_chain_across_buckets(spark):
+    from cardflow.operators.snapshots import customer_change_history
+    base = datetime.datetime(2020, 1, 1, tzinfo=datetime.timezone.utc)
+    rnd = random.Random(5)
+    # Made-up deliveries: one SSN with many versions, spread within and across hours.
+    stamps = sorted({base + datetime.timedelta(minutes=rnd.randint(0, 60 * 24 * 3)) for _ in range(300)})
+    rows = [(7, f"c{i}", ts) for i, ts in enumerate(stamps)] + [(8, "x", base)]
+    df = spark.createDataFrame(rows, "SSN int, CREDIT_CARD_NO string, LAST_UPDATED timestamp")
+    for c in ["FIRST_NAME", "MIDDLE_NAME", "LAST_NAME", "FULL_STREET_ADDRESS", "CUST_CITY", "CUST_STATE",
+              "CUST_COUNTRY", "CUST_ZIP", "CUST_PHONE", "CUST_EMAIL"]:
+        df = df.withColumn(c, F.lit(None).cast("string"))
+    got = sorted((r.SSN, r.VALID_FROM, r.VALID_TO, r.IS_CURRENT) for r in customer_change_history(df).collect())
+    naive = [ts.replace(tzinfo=None) for ts in stamps]
+    expected = [(7, a, b, False) for a, b in zip(naive, naive[1:])] + [(7, naive[-1], None, True)]
+    assert [g for g in got if g[0] == 7] == expected
+    assert [g for g in got if g[0] == 8] == [(8, base.replace(tzinfo=None), None, True)]
