@@ -112,9 +112,12 @@ def test_card_etl_from_json_lines_matches_the_parquet_load(spark, small_dir, tmp
 
 def test_shuffle_sizing_follows_input(spark):
     from cardflow.session import size_for_input
-    before = spark.conf.get("spark.sql.shuffle.partitions")
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"]
+    before = {k: spark.conf.get(k) for k in keys}
     try:
         assert size_for_input(spark, 100 * 1024 ** 4) == 409600
         assert size_for_input(spark, 10) == 200
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
