@@ -36,6 +36,7 @@ def union_find(nodes, edges):
 
 
 def test_clusters_match_union_find(spark):
+    # Made-up customers and card uses, plus a long chain of shared cards.
     rnd = random.Random(3)
     cust = [(s, f"K{rnd.randint(1, 120)}") for s in range(1, 200)] + [(500, None), (None, "K999")]
     chain = [(1000 + i, f"CH{i}") for i in range(30)] + [(1000 + i + 1, f"CH{i}") for i in range(30)]

@@ -19,6 +19,7 @@ TS = datetime.datetime(2021, 1, 1, tzinfo=datetime.timezone.utc)
 
 @pytest.fixture(scope="module")
 def tx(spark):
+    # Made-up transactions: one hot card and SSN with 40% of the rows.
     rnd = random.Random(7)
     rows = []
     for i in range(3000):
