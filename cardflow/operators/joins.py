@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 2_000_000
 
 
-def hot_keys(df: DataFrame, keys: list[str], min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def hot_keys(df: DataFrame, keys: list[str], min_rows: int | None = None) -> DataFrame:
     """Non-null key tuples of ``df`` that occur at least ``min_rows`` times,
-    with ``_salts``, the number of sub-keys to spread each over."""
+    with ``_salts``, the number of sub-keys to spread each over.
+    ``min_rows`` defaults to :data:`HOT_KEY_ROWS`."""
+    min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
@@ -40,7 +42,7 @@ def hot_keys(df: DataFrame, keys: list[str], min_rows: int = HOT_KEY_ROWS) -> Da
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, pairs: list[tuple[str, str]],
-                   how: str = "inner", min_rows: int = HOT_KEY_ROWS, condition=None) -> DataFrame:
+                   how: str = "inner", min_rows: int | None = None, condition=None) -> DataFrame:
     """Join ``big`` to ``small`` on ``big[a] == small[b]`` for each pair.
 
     ``how`` is ``inner`` or ``left`` (rows of ``big`` kept). ``condition``,
