@@ -238,7 +238,8 @@ def apply_edit_stream(spark: SparkSession, current: DataFrame, edit_stream: Data
 
     Each batch stores its edits in ``<root>/edits`` and its unusable edits
     (unknown field or SSN) in ``<root>/rejected``. It then recomputes only
-    the customers its edits touch, from all their stored edits, and writes
+    the customers its edits touch, from all their stored edits (the last
+    compacted winners, see :func:`compact_edits`, plus later edits), and writes
     those rows to ``<root>/customers`` under the batch id; the work grows
     with the batch, not with the customer table. Because every such row is
     rebuilt from all edits so far, an edit that arrives after a
@@ -253,8 +254,8 @@ def apply_edit_stream(spark: SparkSession, current: DataFrame, edit_stream: Data
         updates.edit_rejections(current, stored).where(F.col("REASON") != "superseded").write.mode(
             "overwrite").parquet(_batch_path(f"{root}/rejected", batch_id))
         touched = stored.select(F.col("SSN").cast("int").alias("SSN")).distinct()
-        so_far = spark.read.parquet(f"{root}/edits").where(F.col("batch_id") <= F.lit(batch_id)) \
-            .select(*updates.EDIT_COLUMNS).join(touched.select(F.col("SSN").cast("bigint")), "SSN", "left_semi")
+        so_far = _edits_up_to(spark, root, batch_id).join(
+            touched.select(F.col("SSN").cast("bigint")), "SSN", "left_semi")
         rewritten = updates.update_customers(current.join(touched, "SSN", "left_semi"), so_far)
         rewritten.write.mode("overwrite").parquet(_batch_path(f"{root}/customers", batch_id))
 
@@ -262,6 +263,35 @@ def apply_edit_stream(spark: SparkSession, current: DataFrame, edit_stream: Data
     return edited_customers(spark, current, root)
 
 
+def _edits_up_to(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """Edits stored up to ``batch_id``: the last compacted winners plus the
+    raw edits of later batches."""
+    bases = [b for b in committed_versions(spark, f"{root}/edit_base", _BASE) if b < batch_id]
+    upto = bases[-1] if bases else -1
+    later = spark.read.parquet(f"{root}/edits").where(
+        (F.col("batch_id") > F.lit(upto)) & (F.col("batch_id") <= F.lit(batch_id))).select(*updates.EDIT_COLUMNS)
+    if not bases:
+        return later
+    return spark.read.parquet(f"{root}/edit_base/{_BASE}{upto:06d}").select(*updates.EDIT_COLUMNS).unionByName(later)
+
+
+def compact_edits(spark: SparkSession, current: DataFrame, root: str) -> None:
+    """Fold the stored edits into the winning edit per (SSN, field), as
+    ``<root>/edit_base/upto=<n>``.
+
+    Winning is associative, so later batches rebuild customers from these
+    winners plus their own edits with the same result, while reading far
+    fewer rows. Idempotent; runs beside the stream.
+    """
+    batches = committed_versions(spark, f"{root}/edits", _CHANGES)
+    bases = committed_versions(spark, f"{root}/edit_base", _BASE)
+    if not batches or (bases and bases[-1] >= batches[-1]):
+        return
+    last = batches[-1]
+    winners = updates.winning_edits(current, _edits_up_to(spark, root, last)).select(*updates.EDIT_COLUMNS)
+    winners.write.mode("overwrite").parquet(f"{root}/edit_base/{_BASE}{last:06d}")
+
+
 def edited_customers(spark: SparkSession, current: DataFrame, root: str) -> DataFrame:
     """The customer table after every stored batch of edits: per SSN, the
     row rewritten by the latest batch, else the starting row."""

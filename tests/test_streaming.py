@@ -139,6 +139,16 @@ def test_edit_stream_never_lets_a_lower_seq_override(spark, small_dir, tmp_path)
         os.link(part, src / f"edits-{n:04d}.parquet")
     assert files
     root = str(tmp_path / "out")
+    later = sorted(src.iterdir())[len(chunks) // 2:]
+    held = tmp_path / "held"
+    held.mkdir()
+    for f in later:
+        os.rename(f, held / f.name)
+    jobs.apply_edit_stream(spark, current, jobs.read_stream(spark, str(src), schemas.CUSTOMER_EDIT,
+                                                            max_files_per_trigger=2), root)
+    jobs.compact_edits(spark, current, root)
+    for f in later:
+        os.rename(held / f.name, src / f.name)
     final = jobs.apply_edit_stream(spark, current, jobs.read_stream(spark, str(src), schemas.CUSTOMER_EDIT,
                                                                     max_files_per_trigger=2), root)
     assert rows(final) == rows(updates.update_customers(current, i.edits))
