@@ -41,13 +41,14 @@ def fit_loan_approval(labelled: DataFrame, reg_param: float = 0.01) -> PipelineM
     train = _loan_feature_frame(
         labelled.where(F.col("Application_Status").isin("Y", "N"))
     ).withColumn("_label", (F.col("Application_Status") == F.lit("Y")).cast("double"))
-    indexers = [StringIndexer(inputCol=f"_f_{c}", outputCol=f"_i_{c}", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in LOAN_FEATURES]
+    indexer = StringIndexer(inputCols=[f"_f_{c}" for c in LOAN_FEATURES],
+                            outputCols=[f"_i_{c}" for c in LOAN_FEATURES],
+                            handleInvalid="keep", stringOrderType="alphabetAsc")
     encoder = OneHotEncoder(inputCols=[f"_i_{c}" for c in LOAN_FEATURES],
                             outputCols=[f"_o_{c}" for c in LOAN_FEATURES], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"_o_{c}" for c in LOAN_FEATURES], outputCol="_features")
     model = LogisticRegression(featuresCol="_features", labelCol="_label", regParam=reg_param, maxIter=200)
-    return Pipeline(stages=[*indexers, encoder, assembler, model]).fit(train)
+    return Pipeline(stages=[indexer, encoder, assembler, model]).fit(train)
 
 
 def score_loans(model: PipelineModel, applications: DataFrame) -> DataFrame:
