@@ -46,3 +46,15 @@ def test_arrival_lag_profile_matches_direct_lags(spark, small_dir):
         r = got[key]
         assert (r.ROWS, r.LATE_ROWS, r.MAX_LAG_DAYS) == (len(lags), sum(x > 2 for x in lags), max(lags))
         assert r.P50_LAG_DAYS in lags and r.P90_LAG_DAYS in lags
+
+
+def test_broadcast_only_below_the_size_limit(spark):
+    from cardflow.operators.quality import broadcast_if_small
+    small = spark.range(5)
+    joined_small = spark.range(100).join(broadcast_if_small(small, max_rows=10), "id")
+    joined_big = spark.range(100).join(broadcast_if_small(small, max_rows=3), "id")
+    assert joined_small.count() == joined_big.count() == 5
+    hint = joined_small._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in hint.lower()
+    no_hint = joined_big._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" not in no_hint.lower()
