@@ -7,10 +7,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm import exact_dedup, mixing, sharding
+from cardflow.llm import exact_dedup, mixing, sharding, simhash
 from cardflow.llm.tables import read_table, stored
 
 
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles give nearly the same fingerprint."""
+    return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat another's text exactly, white space aside, and which one stays."""
     index = exact_dedup.open_index(spark, f"document_digests_{uuid.uuid4().hex}")

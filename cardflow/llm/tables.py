@@ -33,3 +33,13 @@ def without_white_space(text: Column) -> Column:
     for char in WHITE_SPACE:
         text = F.replace(text, F.lit(char), F.lit(""))
     return text
+
+
+#: Most rows that ``lookup`` lets Spark send to every executor.
+BROADCAST_ROWS = 1_000_000
+
+
+def lookup(df: DataFrame, name: str) -> DataFrame:
+    """Store a narrow table that is usually small; mark it for broadcast only if its count allows."""
+    df = stored(df, name)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
