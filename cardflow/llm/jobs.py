@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm import exact_dedup, mixing, sharding, simhash
+from cardflow.llm import exact_dedup, language_id, mixing, sharding, simhash
 from cardflow.llm.tables import read_table, stored
 
 
@@ -34,3 +34,8 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document, and its shard once another shard is added."""
     return sharding.assign_shards(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    return language_id.identify_languages(read_table(spark, data_dir, "documents"))
