@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm import exact_dedup, language_id, mixing, sharding, simhash
+from cardflow.llm import exact_dedup, language_id, mixing, packing, sharding, simhash, vector_search
 from cardflow.llm.tables import read_table, stored
 
 
@@ -39,3 +39,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     return language_id.identify_languages(read_table(spark, data_dir, "documents"))
+
+
+def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every token of every document lies in training sequences of 1,024 tokens."""
+    return packing.pack(read_table(spark, data_dir, "documents"), with_ids=False)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the highest inner product for every twentieth embedding."""
+    return vector_search.top_k(read_table(spark, data_dir, "embeddings"))
