@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm import exact_dedup, language_id, mixing, packing, sharding, simhash, vector_search
+from cardflow.llm import exact_dedup, html_text, language_id, mixing, packing, sharding, simhash, vector_search
 from cardflow.llm.tables import read_table, stored
 
 
@@ -49,3 +49,8 @@ def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings with the highest inner product for every twentieth embedding."""
     return vector_search.top_k(read_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page, without menus, adverts, comments and markup."""
+    return html_text.extract_pages(read_table(spark, data_dir, "pages"))
