@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm import exact_dedup, html_text, language_id, mixing, packing, sharding, simhash, vector_search
+from cardflow.llm import exact_dedup, html_text, language_id, licences, mixing, packing, sharding, simhash, vector_search
 from cardflow.llm.tables import read_table, stored
 
 
@@ -54,3 +54,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page, without menus, adverts, comments and markup."""
     return html_text.extract_pages(read_table(spark, data_dir, "pages"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence text or notice found in the documents."""
+    return licences.find_licences(read_table(spark, data_dir, "documents"))
