@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm import exact_dedup, html_text, language_id, licences, mixing, packing, sharding, simhash, vector_search
+from cardflow.llm import exact_dedup, html_text, language_id, licences, line_dedup, mixing, packing, sharding, simhash, vector_search
 from cardflow.llm.tables import read_table, stored
 
 
@@ -59,3 +59,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence text or notice found in the documents."""
     return licences.find_licences(read_table(spark, data_dir, "documents"))
+
+
+def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the documents that repeats, or nearly repeats, an earlier line."""
+    return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))
