@@ -130,6 +130,19 @@ def parse_instant(text: ColumnLike) -> Column:
     return with_zone.try_cast("timestamp")
 
 
+def is_one_json_value(text: ColumnLike) -> Column:
+    """Whether ``text`` is exactly one JSON value, with nothing before or after it.
+
+    Spark's JSON functions stop at the end of the first value. Here the text
+    is read once as the only element of an array and once as a field of an
+    object: text that ends one of the two early cannot end the other.
+    """
+    t = _c(text)
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == F.lit(1)
+    inside = F.get_json_object(F.concat(F.lit('{"x":'), t, F.lit("}")), "$.x").isNotNull()
+    return F.coalesce(alone & inside, F.lit(False))
+
+
 def to_int(c: ColumnLike) -> Column:
     """Narrow to int; values outside the int range become null."""
     return _c(c).try_cast("int")
@@ -140,13 +153,14 @@ def cents(value: ColumnLike) -> Column:
 
     Summing cents as 64-bit integers is exact and independent of partition
     order, unlike summing doubles, and stays inside whole-stage codegen.
-    Amounts too large for ``decimal(18,2)`` fail the job instead of being
-    dropped silently.
+    NaN is no amount and counts as null. Amounts whose cents exceed 64 bits
+    fail the job instead of being dropped silently.
     """
     v = _c(value)
-    d = v.try_cast("decimal(18,2)")
-    checked = F.when(v.isNotNull() & d.isNull(), F.raise_error(F.lit("amount out of range for cents"))).otherwise(d)
-    return (checked * F.lit(100)).cast("bigint")
+    usual = (v.try_cast("decimal(18,2)") * F.lit(100)).cast("bigint")
+    large = (v.try_cast("decimal(38,2)") * F.lit(100)).try_cast("bigint")  # slower, only for amounts from 1e16
+    lost = F.when(v.isNotNull() & ~F.isnan(v), F.raise_error(F.lit("amount out of range for cents")).cast("bigint"))
+    return F.coalesce(usual, large, lost)
 
 
 def money_sum(value: ColumnLike) -> Column:

@@ -94,3 +94,9 @@ def test_money_sum_is_exact_and_null_when_empty(spark):
 
 def test_percent_of_zero_is_null(spark):
     assert one(spark, cf.percent("a", "b"), "a long, b long", (1, 4), (0, 0)) == [25.0, None]
+
+
+def test_money_takes_nan_and_very_large_amounts(spark):
+    df = spark.createDataFrame([(1.005,), (float("nan"),), (2e16,), (None,)], "v double")
+    from cardflow.functions import money_sum
+    assert df.agg(money_sum("v")).first()[0] == 2e16 + 1.01
