@@ -1,6 +1,8 @@
 """Clean inputs of the card and loan jobs, derived lazily from a data folder.
 
-Nothing here runs a Spark action: each property builds a lazy plan over
+Creating the inputs prepares the session (adaptive execution, UTC, shuffle
+partitions for the size of the transaction table), so every job gets the
+same settings. Nothing here runs a Spark action: each property builds a lazy plan over
 the raw Parquet tables, so a job that uses only transactions scans only
 the transaction table, and only the columns it needs.
 """
@@ -12,13 +14,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cardflow.operators import cleaning, snapshots
-from cardflow.sources.tables import read_raw
+from cardflow.session import prepare
+from cardflow.sources.tables import read_raw, table_path
 
 
 class CardInputs:
     """Raw and clean tables of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, area_code: str = cleaning.DEFAULT_AREA_CODE):
+        prepare(spark, table_path(data_dir, "card_transactions"))
         self.spark = spark
         self.data_dir = data_dir
         self.area_code = area_code

@@ -28,6 +28,10 @@ RUNTIME_SETTINGS = {
 }
 
 
+# Input that one shuffle partition should start with.
+TARGET_BYTES = 256 * 1024 * 1024
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings above to an existing session."""
     for key, value in RUNTIME_SETTINGS.items():
@@ -35,7 +39,7 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def size_for_input(spark: SparkSession, input_bytes: int, target_bytes: int = 256 * 1024 * 1024) -> int:
+def size_for_input(spark: SparkSession, input_bytes: int, target_bytes: int = TARGET_BYTES) -> int:
     """Size shuffles for a job reading ``input_bytes``.
 
     Sets the initial shuffle partition count so each partition starts near
@@ -50,6 +54,20 @@ def size_for_input(spark: SparkSession, input_bytes: int, target_bytes: int = 25
     return partitions
 
 
+def prepare(spark: SparkSession, largest_table: str) -> None:
+    """Make a session ready for a job over ``largest_table``, a file or folder.
+
+    Applies :func:`tune`, and :func:`size_for_input` if the table needs more
+    shuffle partitions than the session has.
+    """
+    tune(spark)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(largest_table)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = files.getContentSummary(path).getLength() if files.exists(path) else 0
+    if size > int(spark.conf.get("spark.sql.shuffle.partitions")) * TARGET_BYTES:
+        size_for_input(spark, size)
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder configured for the session, if any."""
     sc = spark.sparkContext

@@ -23,7 +23,7 @@ from cardflow.functions import cents, from_cents, key_date
 from cardflow.operators import cleaning, updates, upserts
 from cardflow.operators.history import day_end
 from cardflow.plans.inputs import CardInputs
-from cardflow.session import shared_dir
+from cardflow.session import shared_dir, tune
 from cardflow.sources import feeds
 from cardflow.sources.keyed_table import committed_versions, version_path
 
@@ -43,9 +43,18 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
     return reader.parquet(folder)
 
 
+# Most files of a table that one batch takes, so that no batch reads a large table whole.
+FILES_PER_BATCH = 1000
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    """One stored table of a data folder, read as a stream."""
-    return read_stream(spark, data_dir, schema, file_glob=f"{name}.parquet")
+    """One stored table of a data folder, read as a stream.
+
+    The table may be one file or a folder of files. A file source needs a
+    folder or a pattern, so the path is a pattern that only this table meets.
+    """
+    tune(spark)
+    return read_stream(spark, f"{data_dir.rstrip('/')}/{name}.parque[t]", schema, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -236,31 +245,59 @@ def apply_edit_stream(spark: SparkSession, current: DataFrame, edit_stream: Data
                       available_now: bool = True) -> DataFrame:
     """Apply change requests as they arrive to the stored customer table.
 
-    Each batch stores its edits in ``<root>/edits`` and its unusable edits
-    (unknown field or SSN) in ``<root>/rejected``. It then recomputes only
-    the customers its edits touch, from all their stored edits (the last
-    compacted winners, see :func:`compact_edits`, plus later edits), and writes
-    those rows to ``<root>/customers`` under the batch id; the work grows
-    with the batch, not with the customer table. Because every such row is
+    The first run stores ``current`` in ``<root>/start``; later runs start
+    from that copy, whatever has been delivered since. Each batch stores its
+    edits in ``<root>/edits`` and recomputes only the customers they touch,
+    from all edits of those customers so far (the last compacted winners, see
+    :func:`compact_edits`, plus later edits). It writes their rows to
+    ``<root>/customers`` and the edits not applied to them to
+    ``<root>/rejected``, both under the batch id. As every such row is
     rebuilt from all edits so far, an edit that arrives after a
-    higher-numbered one never overrides it. The current table is the
-    starting snapshot overlaid with each customer's latest rewritten row
-    (see :func:`edited_customers`).
+    higher-numbered one never overrides it. :func:`edited_customers` and
+    :func:`rejected_edits` read the latest rows of each customer.
     """
+    start = _starting_customers(spark, current, root)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         edits = batch.select(*updates.EDIT_COLUMNS)
         edits.write.mode("overwrite").parquet(_batch_path(f"{root}/edits", batch_id))
-        stored = spark.read.parquet(_batch_path(f"{root}/edits", batch_id))
-        updates.edit_rejections(current, stored).where(F.col("REASON") != "superseded").write.mode(
-            "overwrite").parquet(_batch_path(f"{root}/rejected", batch_id))
-        touched = stored.select(F.col("SSN").cast("int").alias("SSN")).distinct()
-        so_far = _edits_up_to(spark, root, batch_id).join(
-            touched.select(F.col("SSN").cast("bigint")), "SSN", "left_semi")
-        rewritten = updates.update_customers(current.join(touched, "SSN", "left_semi"), so_far)
-        rewritten.write.mode("overwrite").parquet(_batch_path(f"{root}/customers", batch_id))
+        touched = spark.read.parquet(_batch_path(f"{root}/edits", batch_id)).select("SSN").distinct()
+        slices = [r[0] for r in touched.select(_slice()).distinct().collect()]  # at most START_SLICES numbers
+        customers = start.where(F.col("slice").isin(slices)).drop("slice") \
+            .join(touched.select(F.col("SSN").try_cast("int").alias("SSN")), "SSN", "left_semi")
+        so_far = _edits_up_to(spark, root, batch_id).join(touched, "SSN", "left_semi")
+        updates.edit_rejections(customers, so_far).write.mode("overwrite").parquet(_batch_path(f"{root}/rejected", batch_id))
+        updates.update_customers(customers, so_far).write.mode("overwrite").parquet(_batch_path(f"{root}/customers", batch_id))
 
     _run(edit_stream, sink, f"{root}/_checkpoint", available_now)
-    return edited_customers(spark, current, root)
+    return edited_customers(spark, start.drop("slice"), root)
+
+
+# The starting customers are stored in this many folders by SSN, so that a
+# batch opens only those of the customers it touches.
+START_SLICES = 32
+
+
+def _slice() -> F.Column:
+    return F.pmod(F.xxhash64(F.col("SSN").cast("bigint")), F.lit(START_SLICES)).cast("int").alias("slice")
+
+
+def _starting_customers(spark: SparkSession, current: DataFrame, root: str) -> DataFrame:
+    """The customers that the first run found, with their storage slice."""
+    if not committed_versions(spark, f"{root}/start"):
+        current.select("*", _slice()).repartition("slice").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "static").partitionBy("slice").parquet(version_path(f"{root}/start", 1))
+    return spark.read.parquet(version_path(f"{root}/start", 1)).select(*current.columns, "slice")
+
+
+def rejected_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored edit that changes no customer, with the reason, as of the last batch.
+
+    A batch lists anew all rejected edits of the SSNs it touches.
+    """
+    stored = spark.read.parquet(f"{root}/rejected")
+    last = stored.groupBy("SSN").agg(F.max("batch_id").alias("batch_id"))
+    return stored.join(last, ["SSN", "batch_id"], "left_semi").drop("batch_id")
 
 
 def _edits_up_to(spark: SparkSession, root: str, batch_id: int) -> DataFrame:

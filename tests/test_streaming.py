@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from cardflow import schemas
+from cardflow.functions import key_date
 from cardflow.operators import cleaning, reports, updates, upserts
 from cardflow.operators.snapshots import current_customers
 from cardflow.plans.inputs import CardInputs
@@ -172,3 +173,24 @@ def test_feed_stream_loads_each_line_once(spark, small_dir, tmp_path):
 def test_current_snapshot_of_ingested_customers(spark, small_dir):
     i = CardInputs(spark, small_dir)
     assert current_customers(i.customers).count() == i.customers.where("SSN is not null").select("SSN").distinct().count()
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "FILES_PER_BATCH", 2)
+    i = CardInputs(spark, small_dir)
+    for name in ("card_transactions", "card_customers", "customer_edits", "feed_lines"):
+        i.raw(name).repartition(5).write.parquet(str(tmp_path / f"{name}.parquet"))
+    data = str(tmp_path)
+    assert rows(jobs.incremental_transaction_ingest(spark, data)) == rows(
+        upserts.latest_transactions(i.transactions.where("TRANSACTION_ID IS NOT NULL")))
+    assert jobs.streaming_type_totals(spark, data).agg(F.sum("TRANSACTION_COUNT")).first()[0] == i.transactions.count()
+    daily = jobs.streaming_daily_totals_late(spark, data).agg(F.sum(F.col("ON_TIME_COUNT") + F.col("LATE_COUNT"))).first()[0]
+    assert daily == i.transactions.where(key_date("TIMEID").isNotNull()).count()
+    assert rows(jobs.streaming_feed_ingest(spark, data)) == rows(feeds.parse_feed(i.feed_lines, "transaction"))
+    root = str(tmp_path / "edits")
+    assert rows(jobs.streaming_edit_apply(spark, data, root)) == rows(updates.update_customers(i.current_customers, i.edits))
+    assert rows(jobs.rejected_edits(spark, root)) == rows(updates.edit_rejections(i.current_customers, i.edits))
+    # Deliveries that land between two runs do not change the customers that the stream started from.
+    i.raw("card_customers").withColumn("CUST_CITY", F.lit("Elsewhere")).withColumn("LAST_UPDATED", F.lit("2030-01-01T00:00:00.000-04:00")) \
+        .write.mode("append").parquet(str(tmp_path / "card_customers.parquet"))
+    assert rows(jobs.streaming_edit_apply(spark, data, root)) == rows(updates.update_customers(i.current_customers, i.edits))
