@@ -52,26 +52,23 @@ def fit_loan_approval(labelled: DataFrame, reg_param: float = 0.01) -> PipelineM
 
 
 def score_loans(model: PipelineModel, applications: DataFrame) -> DataFrame:
-    """Approval probability and predicted status of each application.
-
-    The application's own status column is never a feature.
+    """Approval probability and predicted status of each application, beside
+    its own status, which is never a feature.
     """
-    scored = model.transform(_loan_feature_frame(applications.drop("Application_Status")))
+    scored = model.transform(_loan_feature_frame(applications))
     p = vector_to_array("probability")[1]
     return scored.select(
         "Application_ID",
         p.alias("P_APPROVED"),
         F.when(p >= F.lit(0.5), F.lit("Y")).otherwise(F.lit("N")).alias("PREDICTED_STATUS"),
+        "Application_Status",
     )
 
 
-def approval_accuracy(scored: DataFrame, truth: DataFrame) -> DataFrame:
+def approval_accuracy(scored: DataFrame) -> DataFrame:
     """Share of scored records with a known ``Y``/``N`` status predicted
     right, and how many such records there were."""
-    known = truth.where(F.col("Application_Status").isin("Y", "N")).select(
-        "Application_ID", "Application_Status")
-    joined = scored.join(known, "Application_ID")
-    return joined.agg(
+    return scored.where(F.col("Application_Status").isin("Y", "N")).agg(
         F.count(F.lit(1)).alias("KNOWN"),
         F.avg((F.col("PREDICTED_STATUS") == F.col("Application_Status")).cast("double")).alias("ACCURACY"),
     )

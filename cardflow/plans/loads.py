@@ -29,29 +29,17 @@ from cardflow.sources.keyed_table import KeyedTable
 from cardflow.sources.tables import read_json_lines
 
 
-# At most this many failed urls are named in the error; all are stored.
-NAMED_FAILURES = 1000
-
-
 class LoanLoadError(RuntimeError):
     """Raised when some loan page did not load; the loan table is untouched.
 
-    ``failed_urls`` names the first failed urls in order; ``failed_count``
-    is how many failed, and ``report_path``, when set, holds the fetch
-    status of every failed url.
+    ``failed_urls`` names every failed url, in order, and ``report_path``
+    holds their fetch status.
     """
 
-    def __init__(self, failed_urls: list[str], failed_count: int | None = None, report_path: str | None = None):
+    def __init__(self, failed_urls: list[str], report_path: str):
         self.failed_urls = failed_urls
-        self.failed_count = len(failed_urls) if failed_count is None else failed_count
         self.report_path = report_path
-        more = self.failed_count - len(failed_urls)
-        text = "loan pages failed to load: " + ", ".join(failed_urls)
-        if more > 0:
-            text += f" and {more} more"
-        if report_path:
-            text += f" (all listed in {report_path})"
-        super().__init__(text)
+        super().__init__(f"{len(failed_urls)} loan pages failed to load (status in {report_path}): " + ", ".join(failed_urls))
 
 
 def _counts(spark: SparkSession, names: dict[str, str], label: str, extra: dict | None = None) -> DataFrame:
@@ -68,14 +56,14 @@ def _fresh_database(prefix: str) -> str:
 
 
 def clustered_by_day(tx: DataFrame) -> DataFrame:
-    """Transactions range-partitioned and sorted by day key before a write.
+    """Transactions range-partitioned and sorted by day key and id before a write.
 
     Each written file then covers a contiguous span of days, so readers
     filtering on ``TIMEID`` (a month, a date range) skip whole files and
-    row groups by their min/max statistics. The range bounds come from a
-    sample, so a hot card or day does not make one file huge.
+    row groups by their min/max statistics. The id splits a day that is too
+    large for one task.
     """
-    return tx.repartitionByRange("TIMEID").sortWithinPartitions("TIMEID")
+    return tx.repartitionByRange("TIMEID", "TRANSACTION_ID").sortWithinPartitions("TIMEID", "TRANSACTION_ID")
 
 
 def card_tables(inputs: CardInputs) -> dict[str, DataFrame]:
@@ -162,12 +150,18 @@ def append_transactions_load(spark: SparkSession, data_dir: str, target: str | N
 def transaction_upsert_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the landed transactions into the current table keyed by id.
 
-    Rows without an id are appended to ``<root>/quarantine``; the current
-    table lives in ``<root>/current``. Rerunning changes nothing.
+    The current table lives in ``<root>/current`` and the distinct rows
+    without an id in ``<root>/quarantine``. Merging the same rows again, or
+    some of them, changes neither.
     """
     root = root or shared_dir(spark, "transactions")
-    tx = CardInputs(spark, data_dir).transactions
-    catalog.write_parquet(upserts.transactions_without_id(tx), f"{root}/quarantine", mode="overwrite")
+    return merge_transactions(CardInputs(spark, data_dir).transactions, root)
+
+
+def merge_transactions(tx: DataFrame, root: str) -> DataFrame:
+    """Merge clean transactions into the tables below ``root``; returns the current table."""
+    spark = tx.sparkSession
+    KeyedTable(spark, f"{root}/quarantine", DataFrame.distinct).upsert(upserts.transactions_without_id(tx))
     table = KeyedTable(spark, f"{root}/current", upserts.latest_transactions)
     return table.upsert(tx.where(F.col("TRANSACTION_ID").isNotNull()))
 
@@ -209,21 +203,22 @@ def transaction_quarantine(spark: SparkSession, data_dir: str, root: str | None
     return spark.read.parquet(f"{root}/quarantine")
 
 
-def monthly_statements(spark: SparkSession, data_dir: str, target: str | None = None,
-                       files_per_month: int = 1) -> DataFrame:
-    """Write every card's monthly statement, partitioned by year and month.
+def write_by_month(df: DataFrame, target: str) -> None:
+    """Write rows partitioned by year and month, replacing only the months they hold.
 
-    Rows are shuffled to ``files_per_month`` writers per month (by a hash
-    of the card), so each month folder gets that many files however the
-    statements were partitioned before. A rerun replaces only the months it
-    writes (dynamic partition overwrite).
+    Rows are rebalanced by month: adaptive execution gives a small month one
+    writer and splits a large one over several.
     """
+    df.hint("rebalance", "YEAR", "MONTH").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("YEAR", "MONTH").parquet(target)
+
+
+def monthly_statements(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write every card's monthly statement, partitioned by year and month."""
     target = target or shared_dir(spark, "statements")
     i = CardInputs(spark, data_dir)
     statements = reports.monthly_statements(i.transaction_parts, i.current_customers)
-    writer_slot = F.pmod(F.xxhash64("CUST_CC_NO"), F.lit(files_per_month))
-    statements.repartition("YEAR", "MONTH", writer_slot).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("YEAR", "MONTH").parquet(target)
+    write_by_month(statements, target)
     return spark.read.parquet(target).select(*statements.columns)
 
 
@@ -255,18 +250,16 @@ def run_loan_etl(spark: SparkSession, responses: DataFrame, database: str, locat
     """Replace the loan table with the records of every url's latest page.
 
     When some url's latest attempt did not load, the loan table is not
-    touched: the status of every failed url is written to
-    ``<location>/failed_pages`` and :class:`LoanLoadError` is raised,
-    naming the first failed urls.
+    touched: the status of every failed url is written to ``failed_pages``
+    below ``location`` (or a new shared folder) and :class:`LoanLoadError` is
+    raised, naming every failed url. ``responses`` is read several times;
+    pass a stored table, not pages that would be fetched again.
     """
     failed = failed_loan_pages(responses)
-    failed_count = failed.count()
-    if failed_count:
-        report = f"{location}/failed_pages" if location else None
-        if report:
-            failed.write.mode("overwrite").parquet(report)
-        named = [r[0] for r in failed.select("URL").orderBy("URL").limit(NAMED_FAILURES).collect()]
-        raise LoanLoadError(named, failed_count, report)
+    if not failed.isEmpty():
+        report = f"{location or shared_dir(spark, 'loans')}/failed_pages"
+        failed.write.mode("overwrite").parquet(report)
+        raise LoanLoadError([r["URL"] for r in spark.read.parquet(report).select("URL").orderBy("URL").toLocalIterator()], report)
     latest = loan_ops.latest_attempts(responses)
     rows = loan_ops.loan_applications(loan_ops.loan_records_from_responses(latest))
     catalog.ensure_database(spark, database, location)
@@ -284,21 +277,15 @@ def loan_approval_model(spark: SparkSession, data_dir: str, model_path: str | No
     """Fit the approval model on the labelled loan table, store it, and
     score every record of the fetched loan pages.
 
-    The fitted pipeline is saved to ``model_path``; the scored records are
-    returned. :func:`loan_model_accuracy` reports the hit rate on records
-    whose status is known.
+    Below ``model_path`` lie the fitted pipeline (``model``), the scored
+    records (``scored``) and the hit rate on those with a known status
+    (``accuracy``). Returns the scored records without their status.
     """
     model_path = model_path or shared_dir(spark, "loan_model")
     i = CardInputs(spark, data_dir)
     model = models.fit_loan_approval(i.loans)
-    model.write().overwrite().save(model_path)
-    records = loan_ops.loan_records_from_responses(i.loan_responses)
-    return models.score_loans(model, records)
-
-
-def loan_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy of the approval model on fetched records with a known status."""
-    i = CardInputs(spark, data_dir)
-    records = loan_ops.loan_records_from_responses(i.loan_responses)
-    model = models.fit_loan_approval(i.loans)
-    return models.approval_accuracy(models.score_loans(model, records), records)
+    model.write().overwrite().save(f"{model_path}/model")
+    catalog.write_parquet(models.score_loans(model, loan_ops.loan_records_from_responses(i.loan_responses)), f"{model_path}/scored")
+    scored = spark.read.parquet(f"{model_path}/scored")
+    catalog.write_parquet(models.approval_accuracy(scored), f"{model_path}/accuracy")
+    return scored.drop("Application_Status")

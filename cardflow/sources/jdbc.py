@@ -27,9 +27,12 @@ def column_bounds(spark: SparkSession, url: str, table: str, column: str, **opti
 def slice_predicates(column: str, lower: int, upper: int, num_partitions: int) -> list[str]:
     """WHERE clauses that split ``[lower, upper]`` into contiguous slices.
 
-    The first slice also takes nulls, so every row is read exactly once.
+    The first slice also takes nulls and smaller values, the last all larger
+    ones, so every row is read exactly once even if the bounds are too narrow.
     """
     num_partitions = max(1, min(num_partitions, upper - lower + 1))
+    if num_partitions == 1:
+        return ["1 = 1"]
     step = (upper - lower + 1) / num_partitions
     edges = [lower + round(i * step) for i in range(num_partitions)] + [upper + 1]
     preds = []

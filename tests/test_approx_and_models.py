@@ -63,7 +63,7 @@ def test_approval_model_beats_the_quality_bar(mid):
     records = loans.loan_records_from_responses(mid.loan_responses)
     model = models.fit_loan_approval(mid.loans)
     scored = models.score_loans(model, records)
-    acc = models.approval_accuracy(scored, records).first()
+    acc = models.approval_accuracy(scored).first()
     assert acc.KNOWN > 100 and acc.ACCURACY >= 0.85
     p = scored.agg(F.min("P_APPROVED"), F.max("P_APPROVED")).first()
     assert 0.0 <= p[0] <= p[1] <= 1.0

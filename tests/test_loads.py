@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cardflow.operators import reports, upserts
 from cardflow.plans import loads
 from cardflow.plans.inputs import CardInputs
+from cardflow.session import tune
 from cardflow.sources import catalog
 from cardflow.sources.jdbc import slice_predicates
 from cardflow.sources.keyed_table import KeyedTable, committed_versions
@@ -87,7 +88,7 @@ def test_jdbc_slices_cover_the_range_once():
                                          .replace(f"{v} IS NULL", "False"))]
         covered.append(len(hits))
     assert covered == [1] * 100
-    assert slice_predicates("ID", 5, 5, 8) == ["(ID < 6 OR ID IS NULL)"]
+    assert slice_predicates("ID", 5, 5, 8) == ["1 = 1"]  # also rows outside the bounds
 
 
 def test_card_etl_from_json_lines_matches_the_parquet_load(spark, small_dir, tmp_path):
@@ -121,3 +122,57 @@ def test_shuffle_sizing_follows_input(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_merging_a_part_again_keeps_the_quarantine(spark, small_dir, tmp_path):
+    root = str(tmp_path / "tx")
+    loads.transaction_upsert_merge(spark, small_dir, root)
+    tx = CardInputs(spark, small_dir).transactions
+    want = rows(upserts.transactions_without_id(tx).distinct())
+    assert want
+    current = rows(loads.merge_transactions(tx.where("TRANSACTION_ID > 100"), root))
+    quarantine = KeyedTable(spark, f"{root}/quarantine", lambda df: df)
+    assert rows(quarantine.read()) == want and current == rows(upserts.latest_transactions(tx.where("TRANSACTION_ID IS NOT NULL")))
+
+
+def test_overwrite_after_a_stopped_write(spark, tmp_path):
+    db = "stopped_" + tmp_path.name.replace("-", "_")
+    left = tmp_path / "t" / "load-left"
+    left.mkdir(parents=True)
+    (left / "part-0.parquet").write_bytes(b"half")  # what a stopped write leaves
+    for n in (3, 5):
+        names = catalog.save_tables(spark, {"t": spark.range(n)}, db, "overwrite", str(tmp_path))
+        assert spark.table(names["t"]).count() == n
+    failing = spark.range(4).selectExpr("IF(id = 3, raise_error('stop'), id) AS id")
+    try:
+        catalog.save_table(failing, db, "t")
+    except Exception:
+        pass
+    assert spark.table(names["t"]).count() == 5
+    catalog.save_table(spark.range(2).withColumnRenamed("id", "other"), db, "t")
+    assert spark.table(names["t"]).columns == ["other"]
+
+
+def test_one_day_and_one_month_spread_over_tasks(spark, tmp_path):
+    small = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        day = spark.range(4000).selectExpr("id AS TRANSACTION_ID", "'20200101' AS TIMEID")
+        assert loads.clustered_by_day(day).select(F.spark_partition_id()).distinct().count() > 1
+        month = spark.range(200_000).selectExpr("id", "uuid() AS text", "2020 AS YEAR", "1 AS MONTH").repartition(8)
+        loads.write_by_month(month, str(tmp_path / "months"))
+        assert len(list((tmp_path / "months").glob("YEAR=2020/MONTH=1/part-*"))) > 1
+    finally:
+        for key in small:
+            spark.conf.unset(key)
+        tune(spark)
+
+
+def test_loan_model_stores_its_accuracy(spark, tmp_path):
+    from conftest import data_root
+
+    path = str(tmp_path / "model")
+    scored = loads.loan_approval_model(spark, str(data_root() / "sf0.01"), path)
+    assert scored.columns == ["Application_ID", "P_APPROVED", "PREDICTED_STATUS"]
+    assert spark.read.parquet(f"{path}/accuracy").first().ACCURACY >= 0.85

@@ -61,7 +61,7 @@ def test_loan_load_fails_before_writing_and_succeeds_otherwise(spark, tmp_path):
     assert [r.Application_ID for r in loaded.collect()] == ["A1"]
     with pytest.raises(loads.LoanLoadError) as err:
         loads.run_loan_etl(spark, bad, db, str(tmp_path / "db"))
-    assert err.value.failed_urls == ["u2"] and err.value.failed_count == 1
+    assert err.value.failed_urls == ["u2"]
     assert [r.URL for r in spark.read.parquet(err.value.report_path).collect()] == ["u2"]
     assert [r.Application_ID for r in spark.table(f"{db}.{schemas.LOAN_TABLE}").collect()] == ["A1"]
 
@@ -96,3 +96,23 @@ def test_fetch_reads_file_urls(spark, tmp_path):
     urls = spark.createDataFrame([(page.as_uri(),)], "url string")
     row = http.fetch_json(urls).first()
     assert row.body == "[" + REC + "]" and row.error is None
+
+
+def test_every_failed_page_is_named(spark, tmp_path):
+    bad = responses(spark, [(f"u{i:04d}", 0, 404, None, "HTTP 404") for i in range(1200)])
+    with pytest.raises(loads.LoanLoadError) as err:
+        loads.run_loan_etl(spark, bad, "loan_never_created")
+    assert err.value.failed_urls == [f"u{i:04d}" for i in range(1200)]
+    assert spark.read.parquet(err.value.report_path).count() == 1200
+
+
+def test_a_body_is_one_array_and_numbers_stay_numbers(spark):
+    # Made-up bodies: text after the array, two arrays, and every way to write a credit history.
+    history = ["1.0", '"1"', '"1.0"', "0", "1.5", "null", "true", "[1]"]
+    good = "[" + ",".join(f'{{"Application_ID": "A{i}", "Credit_History": {h}}}' for i, h in enumerate(history)) + "]"
+    rows = [("u1", 0, 200, good + " junk ]", None), ("u2", 0, 200, "[{}] [{}]", None), ("u3", 0, 200, "[{}, 5]", None),
+            ("u4", 0, 200, f" {good} ", None)]
+    frame = responses(spark, rows)
+    found = {r.Application_ID: r.Credit_History for r in loans.loan_records_from_responses(frame).collect()}
+    assert found == {"A0": 1, "A1": 1, "A2": None, "A3": 0, "A4": None, "A5": None, "A6": None, "A7": None}
+    assert {r.URL: r.SUCCEEDED for r in loans.loan_fetch_status(frame).collect()} == {"u1": False, "u2": False, "u3": False, "u4": True}
