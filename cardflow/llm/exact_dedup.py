@@ -61,7 +61,8 @@ def dedup_batch(docs: DataFrame, index: str) -> DataFrame:
     new.select("digest", F.col("best.doc_id").alias("keep_id"), (-F.col("best.col1")).alias("n_chars")) \
         .write.insertInto(index)
 
-    texts = batch.join(spark.table(index).select("digest", "keep_id"), "digest").select("digest", "keep_id", "group_size")
+    # Stored, so that the last join reads both sides through shuffles that adaptive execution can split for a hot text.
+    texts = stored(batch.join(spark.table(index).select("digest", "keep_id"), "digest").select("digest", "keep_id", "group_size"), "texts")
     return digests.join(texts, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))

@@ -26,7 +26,7 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     sized = mixing.with_sizes(read_table(spark, data_dir, "documents").select("doc_id", "source", "text")).drop("text")
     taken = F.aggregate("_copies", F.lit(0).cast("bigint"), lambda total, copy: total + copy["words"])
-    return mixing.plan_mix(stored(sized, "sizes")).select(
+    return mixing.plan_mix(stored(sized, "sizes")).documents.select(
         "doc_id", F.col("_words").alias("size"), F.col("_source_words").alias("source_size"),
         F.col("_target").alias("target"), taken.alias("taken"))
 

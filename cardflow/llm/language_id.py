@@ -34,7 +34,8 @@ def _letters() -> np.ndarray:
 def ngram_counts(text: str | None) -> tuple[np.ndarray, int]:
     """Counts of hashed n-grams over the whole text, and its number of letters.
 
-    Letters are taken in lower case; anything between them is one gap.
+    Letters are taken in lower case; anything between them is one gap. Where
+    a very long text is counted in pieces, up to three n-grams count twice.
     """
     counts, letters, last = np.zeros(DIMENSIONS), 0, np.zeros(1, np.uint32)
     for start in range(0, len(text or ""), AT_ONCE):

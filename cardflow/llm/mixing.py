@@ -10,12 +10,14 @@ number of blocks out to the output shards: every node divides its blocks
 between two halves of its shards by a multivariate hypergeometric draw, as
 if blocks of all sources were drawn from one urn. A shard then takes its
 own blocks of each source's permuted blocks and orders its documents by a
-random key. Only one row per source passes through the driver.
+random key; a large shard is written in several parts. Only one row per
+source passes through the driver.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -28,6 +30,15 @@ SLICE_BITS = 12
 #: Blocks have at least this many words, and there are at most MOST_BLOCKS of them.
 BLOCK_WORDS = 1024
 MOST_BLOCKS = 10**8
+#: Words that one output task writes, about.
+PART_WORDS = 4_000_000
+
+
+class MixPlan(NamedTuple):
+    """What the mix takes of every document, and how many words that is in all."""
+
+    documents: DataFrame
+    words: int
 
 
 def targets(sizes: list[float], weights: list[float], share: float, passes: int) -> list[float]:
@@ -72,12 +83,12 @@ def with_sizes(docs: DataFrame, seed: int = 17) -> DataFrame:
 
 
 def plan_mix(rows: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, passes: int = 2,
-             shards: int = 64, seed: int = 17) -> DataFrame:
+             shards: int = 64, seed: int = 17) -> MixPlan:
     """Decide what the mix takes of every document.
 
     ``rows`` has source, and _words and _order from ``with_sizes``. Sources in
     code-point order, a null source last, get ``weights`` in turn, repeated.
-    Added columns: _source_words, _target, and _copies, an array with one
+    Columns added to the rows: _source_words, _target, and _copies, an array with one
     struct (pass, words, shard) for each time the document is taken. A
     document without words is never taken; an empty table gives no rows.
     """
@@ -101,7 +112,7 @@ def plan_mix(rows: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: flo
         .join(sources, F.col("s").eqNullSafe(F.col("name"))).drop("name")
 
     inside = Window.partitionBy("source", "_slice").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.withColumn("_slice", slice_).withColumn("_before", F.coalesce(F.sum("_words").over(inside), F.lit(0)))
+    placed = rows.select(F.struct("*").alias("_row"), "source", "_words", "_order").withColumn("_slice", slice_).withColumn("_before", F.coalesce(F.sum("_words").over(inside), F.lit(0)))
     placed = placed.join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("_slice") == F.col("slice")))
 
     def copy(number: int):
@@ -112,25 +123,29 @@ def plan_mix(rows: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: flo
         return F.struct(F.lit(number).alias("pass"), words.cast("bigint").alias("words"), shard.alias("shard"))
 
     copies = F.filter(F.array(*[copy(i) for i in range(passes)]), lambda c: c["words"] > 0)
-    return placed.withColumn("_copies", copies).select(*rows.columns, "_source_words", "_target", "_copies")
+    planned = placed.withColumn("_copies", copies).select("_row.*", "_source_words", "_target", "_copies")
+    return MixPlan(planned, sum(round(t) for t in aims))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, passes: int = 2,
         shards: int = 64, seed: int = 17) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, one row for each time a document is taken.
 
-    The rows lie in ``shards`` partitions, each in random order. At most one
+    Every shard is one partition or several in a row, each in random order. At most one
     copy per source ends early, where the source meets its target: its text
     is cut after the last word taken (and n_chars, if present, follows).
     """
     rows = with_sizes(docs.select(F.struct("*").alias("_doc"), "doc_id", "text", "source"), seed).drop("doc_id", "text")
-    taken = plan_mix(rows, weights, share, passes, shards, seed).select("_doc", "_words", "_order", F.explode("_copies").alias("_copy"))
+    plan = plan_mix(rows, weights, share, passes, shards, seed)
+    taken = plan.documents.select("_doc", "_words", "_order", F.explode("_copies").alias("_copy"))
     text = F.when(F.col("_copy.words") == F.col("_words"), F.col("_doc.text")).otherwise(
         F.array_join(F.slice(F.regexp_extract_all("_doc.text", F.lit(WORD), 0), 1, F.col("_copy.words").cast("int")), " "))
     changed = {"text": text}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("_copy.words") == F.col("_words"), F.col("_doc.n_chars")) \
             .otherwise(F.length(text)).cast(docs.schema["n_chars"].dataType)
-    return taken.repartition(shards, "_copy.shard").sortWithinPartitions(
-        "_copy.shard", F.xxhash64("_order", "_copy.pass", "_copy.shard")) \
+    parts = max(1, math.ceil(plan.words / shards / PART_WORDS))
+    place = F.xxhash64("_order", "_copy.pass")
+    part = F.col("_copy.shard") * parts + F.pmod(place, F.lit(parts)).cast("int")
+    return taken.repartitionById(shards * parts, part).sortWithinPartitions(place) \
         .select(*[changed.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns])
