@@ -16,18 +16,23 @@ The hot-key set is broadcast. Its size is bounded: at most
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key with at least this many rows on the large side is split into
 # sub-keys of at most about this many rows each.
 HOT_KEY_ROWS = 2_000_000
+# Sub-keys over which rows with a null key are spread.
+NULL_KEY_SALTS = 1000
 
 
-def hot_keys(df: DataFrame, keys: list[str], min_rows: int | None = None) -> DataFrame:
+def hot_keys(df: DataFrame, keys: list[str], min_rows: int | None = None, rows: str | None = None) -> DataFrame:
     """Non-null key tuples of ``df`` that occur at least ``min_rows`` times,
     with ``_salts``, the number of sub-keys to spread each over.
-    ``min_rows`` defaults to :data:`HOT_KEY_ROWS`."""
+    ``min_rows`` defaults to :data:`HOT_KEY_ROWS`; ``rows`` names a column
+    that counts rows if ``df`` is already aggregated."""
     min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
     not_null = F.lit(True)
     for k in keys:
@@ -35,32 +40,35 @@ def hot_keys(df: DataFrame, keys: list[str], min_rows: int | None = None) -> Dat
     return (
         df.where(not_null)
         .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_rows"))
+        .agg((F.sum(rows) if rows else F.count(F.lit(1))).alias("_rows"))
         .where(F.col("_rows") >= F.lit(min_rows))
         .select(*keys, F.ceil(F.col("_rows") / F.lit(min_rows)).cast("int").alias("_salts"))
     )
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, pairs: list[tuple[str, str]],
-                   how: str = "inner", min_rows: int | None = None, condition=None) -> DataFrame:
+                   how: str = "inner", min_rows: int | None = None, condition=None,
+                   hot: DataFrame | None = None) -> DataFrame:
     """Join ``big`` to ``small`` on ``big[a] == small[b]`` for each pair.
 
     ``how`` is ``inner`` or ``left`` (rows of ``big`` kept). ``condition``,
     if given, is a function of two column getters (big side, small side)
-    returning an extra join condition, such as a validity range. The result
+    returning an extra join condition, such as a validity range. ``hot`` is
+    the result of :func:`hot_keys` over the same rows, if the caller has it.
+    Rows with a null key match nothing and are spread by row hash. The result
     has all columns of both sides; the key columns of both are kept.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     big_keys = [a for a, _ in pairs]
     small_keys = [b for _, b in pairs]
-    hot = hot_keys(big, big_keys, min_rows)
+    hot = hot_keys(big, big_keys, min_rows) if hot is None else hot
 
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     big_marked = big.join(F.broadcast(hot), big_keys, "left")
-    big_salted = big_marked.withColumn(
-        "_salt", F.when(F.col("_salts").isNotNull(), F.pmod(row_hash, F.col("_salts"))).otherwise(F.lit(0)).cast("int")
-    ).drop("_salts")
+    no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in big_keys])
+    salts = F.when(no_key, F.lit(NULL_KEY_SALTS)).otherwise(F.coalesce("_salts", F.lit(1)))
+    big_salted = big_marked.withColumn("_salt", F.pmod(row_hash, salts).cast("int")).drop("_salts")
 
     hot_small = hot.select(*[F.col(a).alias(b) for a, b in pairs], "_salts")
     small_marked = small.join(F.broadcast(hot_small), small_keys, "left")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions import key_date
-from cardflow.operators.joins import skew_safe_join
+from cardflow.operators.joins import hot_keys, skew_safe_join
 
 # Dimension tables up to this many rows are broadcast to the join.
 BROADCAST_ROWS = 1_000_000
@@ -63,21 +63,25 @@ def transactions_passing(tx: DataFrame) -> DataFrame:
 def orphan_transactions(tx: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
     """Transactions whose SSN, card or branch code is unknown.
 
-    Null references are not orphans. Customers include older versions.
+    Null references are not orphans. Customers include older versions. The
+    transactions are read twice: once for their distinct (SSN, card) pairs
+    and how often each occurs, and once for the rows themselves.
     """
     t = tx.select("TRANSACTION_ID", "CUST_CC_NO", "CUST_SSN", "BRANCH_CODE")
-    ssn_ref = t.where(F.col("CUST_SSN").isNotNull()).select("CUST_SSN").distinct()
+    pairs = t.groupBy("CUST_SSN", "CUST_CC_NO").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    ssn_ref = pairs.where(F.col("CUST_SSN").isNotNull()).select("CUST_SSN").distinct()
     unknown_ssn = ssn_ref.join(
         customers.select(F.col("SSN").alias("CUST_SSN")).distinct(), "CUST_SSN", "left_anti"
     ).select(F.col("CUST_SSN").alias("_ussn"), F.lit(True).alias("UNKNOWN_SSN"))
-    card_ref = t.where(F.col("CUST_CC_NO").isNotNull()).select("CUST_CC_NO").distinct()
+    card_ref = pairs.where(F.col("CUST_CC_NO").isNotNull()).select("CUST_CC_NO").distinct()
     unknown_card = card_ref.join(
         customers.select(F.col("CREDIT_CARD_NO").alias("CUST_CC_NO")).distinct(), "CUST_CC_NO", "left_anti"
     ).select(F.col("CUST_CC_NO").alias("_ucard"), F.lit(True).alias("UNKNOWN_CARD"))
     known_codes = broadcast_if_small(branches.select(F.col("BRANCH_CODE").alias("_kb")).distinct())
 
-    flagged = skew_safe_join(t, unknown_ssn, [("CUST_SSN", "_ussn")], how="left")
-    flagged = skew_safe_join(flagged, unknown_card, [("CUST_CC_NO", "_ucard")], how="left")
+    flagged = skew_safe_join(t, unknown_ssn, [("CUST_SSN", "_ussn")], how="left", hot=hot_keys(pairs, ["CUST_SSN"], rows="_n"))
+    flagged = skew_safe_join(flagged, unknown_card, [("CUST_CC_NO", "_ucard")], how="left",
+                             hot=hot_keys(pairs, ["CUST_CC_NO"], rows="_n"))
     flagged = flagged.join(known_codes, flagged["BRANCH_CODE"] == known_codes["_kb"], "left")
     out = flagged.select(
         "TRANSACTION_ID", "CUST_CC_NO", "CUST_SSN", "BRANCH_CODE",

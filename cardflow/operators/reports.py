@@ -392,3 +392,38 @@ def card_usage_by_customer(tx: DataFrame, current: DataFrame) -> DataFrame:
         "CUST_SSN", "CUST_CC_NO", "TRANSACTION_COUNT", "FIRST_TIMEID", "LAST_TIMEID",
         F.coalesce(F.col("_current") == F.col("CUST_CC_NO"), F.lit(False)).alias("IS_CURRENT_CARD"),
     )
+
+
+def branch_type_mix(tx: DataFrame) -> DataFrame:
+    """Count, value and share of each branch's spend per transaction type.
+
+    Spellings of a type that differ in case or outer spaces are one type.
+    """
+    kind = F.lower(F.trim("TRANSACTION_TYPE")).alias("TRANSACTION_TYPE")
+    totals = tx.where(F.col("BRANCH_CODE").isNotNull()).groupBy("BRANCH_CODE", kind).agg(
+        F.count(F.lit(1)).alias("TRANSACTION_COUNT"), F.sum(cents("TRANSACTION_VALUE")).alias("_cents"))
+    whole = F.sum("_cents").over(Window.partitionBy("BRANCH_CODE"))
+    return totals.select("BRANCH_CODE", "TRANSACTION_TYPE", "TRANSACTION_COUNT", from_cents("_cents").alias("TOTAL_VALUE"),
+                         percent("_cents", whole).alias("SHARE_PCT"))
+
+
+def customer_retention_cohorts(tx_parts: DataFrame) -> DataFrame:
+    """Share of the customers who started in a month that buy in each later month.
+
+    Transactions are first reduced to one row per customer and month.
+    """
+    month = F.col("YEAR") * 12 + F.col("MONTH") - 1
+    active = tx_parts.where(F.col("CUST_SSN").isNotNull() & F.col("YEAR").isNotNull() & F.col("MONTH").between(1, 12)) \
+        .select("CUST_SSN", month.alias("_month")).distinct()
+    started = active.groupBy("CUST_SSN").agg(F.min("_month").alias("_start"), F.collect_set("_month").alias("_months"))
+    counts = started.select("_start", F.explode("_months").alias("_month")).groupBy("_start", "_month") \
+        .agg(F.count(F.lit(1)).alias("_active"))
+    # From here on the tables have a row per cohort, or per cohort and month.
+    last = counts.agg(F.max("_month").alias("_last"))
+    cohorts = counts.where(F.col("_start") == F.col("_month")).select("_start", F.col("_active").alias("CUSTOMERS"))
+    grid = cohorts.join(F.broadcast(last)).select("_start", "CUSTOMERS", F.explode(F.sequence("_start", "_last")).alias("_month"))
+    cohort = F.format_string("%04d%02d", F.floor(F.col("_start") / 12), F.col("_start") % 12 + 1)
+    return grid.join(counts, ["_start", "_month"], "left").select(
+        cohort.alias("COHORT"), (F.col("_month") - F.col("_start")).cast("int").alias("MONTHS_SINCE"), "CUSTOMERS",
+        F.coalesce("_active", F.lit(0)).cast("bigint").alias("ACTIVE_CUSTOMERS"),
+        percent(F.coalesce("_active", F.lit(0)), "CUSTOMERS").alias("ACTIVE_PCT"))

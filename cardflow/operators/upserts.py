@@ -2,7 +2,8 @@
 
 A correction arrives as a later row with the same transaction id. The
 current table keeps, per id, the row with the greatest arrival time, then
-the greatest value (null lowest). The reduction is associative and
+the greatest value (null lowest), then the greatest day, card and further
+columns. The reduction is associative and
 commutative, so merging batches in any order, or merging a batch twice,
 gives the same table: the basis of the idempotent upsert and of the
 streaming ingest.
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardflow.operators.snapshots import latest_per_key
 
-TRANSACTION_ORDER = ["RECEIVED_AT", "TRANSACTION_VALUE"]
+TRANSACTION_ORDER = ["RECEIVED_AT", "TRANSACTION_VALUE", "TIMEID", "CUST_CC_NO"]
 
 
 def latest_transactions(tx: DataFrame) -> DataFrame:

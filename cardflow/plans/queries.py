@@ -9,6 +9,7 @@ returns a lazy ``DataFrame``. They are thin: the work is in
 from __future__ import annotations
 
 import datetime
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from cardflow import schemas
 from cardflow.operators import (
     approx,
+    billing,
     history,
     identity,
     loans,
     lookups,
+    masking,
     models,
     monitoring,
     quality,
@@ -456,3 +459,33 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str, grace_days: int = mo
 def transaction_type_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw spellings of each transaction type and their share."""
     return monitoring.transaction_type_variants(CardInputs(spark, data_dir).transactions)
+
+
+def branch_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's spend by transaction type, with shares."""
+    return reports.branch_type_mix(CardInputs(spark, data_dir).transactions)
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each starting month still buy in later months."""
+    return reports.customer_retention_cohorts(CardInputs(spark, data_dir).transaction_parts)
+
+
+def statement_corrections(spark: SparkSession, data_dir: str, grace_days: int = 3) -> DataFrame:
+    """Card bills that rows landing after the statement changed, with the difference."""
+    return billing.statement_corrections(CardInputs(spark, data_dir).transaction_parts, grace_days)
+
+
+def unusual_card_spend(spark: SparkSession, data_dir: str, min_history: int = 10, threshold: float = 4.0) -> DataFrame:
+    """Transactions far above what their card spent before."""
+    return billing.unusual_card_spend(CardInputs(spark, data_dir).transactions, min_history, threshold)
+
+
+def masked_transaction_extract(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Transactions for analysts, with tokens in place of SSNs and card numbers.
+
+    Pass the same secret ``key`` to link extracts of different runs. Without
+    one, a key is drawn for this run alone and then forgotten.
+    """
+    i = CardInputs(spark, data_dir)
+    return masking.masked_transactions(i.transactions, i.current_customers, key or secrets.token_bytes(32))

@@ -57,11 +57,11 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataF
     return read_stream(spark, f"{data_dir.rstrip('/')}/{name}.parque[t]", schema, max_files_per_trigger=FILES_PER_BATCH)
 
 
-def _batch_path(root: str, batch_id: int) -> str:
+def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def _run(stream: DataFrame, sink, checkpoint: str, available_now: bool = True,
+def run_stream(stream: DataFrame, sink, checkpoint: str, available_now: bool = True,
          output_mode: str = "append"):
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -71,7 +71,7 @@ def _run(stream: DataFrame, sink, checkpoint: str, available_now: bool = True,
     return query
 
 
-def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All batch folders under ``root`` as one table, without the batch id."""
     empty = spark.createDataFrame([], schema)
     if not committed_any(spark, root):
@@ -107,12 +107,12 @@ def ingest_transactions(spark: SparkSession, raw_stream: DataFrame, root: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         clean = cleaning.clean_transactions(batch).persist()
         upserts.transactions_without_id(clean).write.mode("overwrite").parquet(
-            _batch_path(f"{root}/quarantine", batch_id))
+            batch_path(f"{root}/quarantine", batch_id))
         upserts.latest_transactions(clean.where(F.col("TRANSACTION_ID").isNotNull())).write.mode(
-            "overwrite").parquet(_batch_path(f"{root}/changes", batch_id))
+            "overwrite").parquet(batch_path(f"{root}/changes", batch_id))
         clean.unpersist()
 
-    _run(raw_stream, sink, f"{root}/_checkpoint", available_now)
+    run_stream(raw_stream, sink, f"{root}/_checkpoint", available_now)
     return current_transactions(spark, root)
 
 
@@ -184,7 +184,7 @@ def live_type_totals(spark: SparkSession, raw_stream: DataFrame, root: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(version_path(f"{root}/result", batch_id + 1))
 
-    _run(totals, sink, f"{root}/_checkpoint", available_now, output_mode="complete")
+    run_stream(totals, sink, f"{root}/_checkpoint", available_now, output_mode="complete")
     return latest_result(spark, f"{root}/result")
 
 
@@ -218,13 +218,13 @@ def daily_totals_with_late(spark: SparkSession, raw_stream: DataFrame, root: str
             F.sum(F.when(F.col("_on_time"), cents("TRANSACTION_VALUE"))).alias("ON_TIME_CENTS"),
             F.count(F.when(F.col("_on_time"), F.col("TRANSACTION_VALUE"))).alias("ON_TIME_VALUES"),
             F.count_if(~F.col("_on_time")).alias("LATE_COUNT"),
-        ).write.mode("overwrite").parquet(_batch_path(f"{root}/partials", batch_id))
+        ).write.mode("overwrite").parquet(batch_path(f"{root}/partials", batch_id))
         marked.where(~F.col("_on_time")).drop("_on_time").write.mode("overwrite").parquet(
-            _batch_path(f"{root}/late", batch_id))
+            batch_path(f"{root}/late", batch_id))
         marked.unpersist()
 
-    _run(raw_stream, sink, f"{root}/_checkpoint", available_now)
-    partials = _read_batches(spark, f"{root}/partials", _DAILY_PARTIAL)
+    run_stream(raw_stream, sink, f"{root}/_checkpoint", available_now)
+    partials = read_batches(spark, f"{root}/partials", _DAILY_PARTIAL)
     return partials.groupBy("DATE").agg(
         F.sum("ON_TIME_COUNT").alias("ON_TIME_COUNT"),
         F.when(F.sum("ON_TIME_VALUES") > 0, from_cents(F.sum("ON_TIME_CENTS"))).alias("ON_TIME_VALUE"),
@@ -260,16 +260,16 @@ def apply_edit_stream(spark: SparkSession, current: DataFrame, edit_stream: Data
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         edits = batch.select(*updates.EDIT_COLUMNS)
-        edits.write.mode("overwrite").parquet(_batch_path(f"{root}/edits", batch_id))
-        touched = spark.read.parquet(_batch_path(f"{root}/edits", batch_id)).select("SSN").distinct()
+        edits.write.mode("overwrite").parquet(batch_path(f"{root}/edits", batch_id))
+        touched = spark.read.parquet(batch_path(f"{root}/edits", batch_id)).select("SSN").distinct()
         slices = [r[0] for r in touched.select(_slice()).distinct().collect()]  # at most START_SLICES numbers
         customers = start.where(F.col("slice").isin(slices)).drop("slice") \
             .join(touched.select(F.col("SSN").try_cast("int").alias("SSN")), "SSN", "left_semi")
         so_far = _edits_up_to(spark, root, batch_id).join(touched, "SSN", "left_semi")
-        updates.edit_rejections(customers, so_far).write.mode("overwrite").parquet(_batch_path(f"{root}/rejected", batch_id))
-        updates.update_customers(customers, so_far).write.mode("overwrite").parquet(_batch_path(f"{root}/customers", batch_id))
+        updates.edit_rejections(customers, so_far).write.mode("overwrite").parquet(batch_path(f"{root}/rejected", batch_id))
+        updates.update_customers(customers, so_far).write.mode("overwrite").parquet(batch_path(f"{root}/customers", batch_id))
 
-    _run(edit_stream, sink, f"{root}/_checkpoint", available_now)
+    run_stream(edit_stream, sink, f"{root}/_checkpoint", available_now)
     return edited_customers(spark, start.drop("slice"), root)
 
 
@@ -367,17 +367,17 @@ def ingest_feed_stream(spark: SparkSession, line_stream: DataFrame, root: str, f
     def sink(batch: DataFrame, batch_id: int) -> None:
         classified = feeds.classify_lines(batch, feed).persist()
         feeds.good_records(classified, feed).write.mode("overwrite").parquet(
-            _batch_path(f"{root}/good", batch_id))
+            batch_path(f"{root}/good", batch_id))
         classified.where(F.col("REASON").isNotNull()).select(
             F.lit(feed).alias("FEED"), "FILE_NAME", "LINE_NO", "LINE", "REASON"
-        ).write.mode("overwrite").parquet(_batch_path(f"{root}/quarantine", batch_id))
+        ).write.mode("overwrite").parquet(batch_path(f"{root}/quarantine", batch_id))
         classified.unpersist()
 
     new_lines = line_stream.where(F.col("feed") == F.lit(feed)).dropDuplicates(["file_name", "line_no"])
-    _run(new_lines, sink, f"{root}/_checkpoint", available_now)
+    run_stream(new_lines, sink, f"{root}/_checkpoint", available_now)
     good_schema = "FILE_NAME string, LINE_NO bigint, " + ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in feeds.FEED_SCHEMAS[feed].fields)
-    return _read_batches(spark, f"{root}/good", good_schema)
+    return read_batches(spark, f"{root}/good", good_schema)
 
 
 def streaming_feed_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

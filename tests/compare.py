@@ -14,6 +14,10 @@ TABLES = ["card_transactions", "card_customers", "bank_branches", "customer_edit
           "loan_responses", "feed_lines"]
 
 
+# Exact means often end in a half of the last digit kept; this moves them off the rounding edge.
+OFF_EDGE = 2.3e-9
+
+
 def duckdb_rows(data_dir: str, name: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -32,9 +36,9 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("f", round(v, 6))
+        return ("f", round(v + OFF_EDGE, 6))
     if hasattr(v, "as_tuple") and not isinstance(v, tuple):
-        return ("f", round(float(v), 6))
+        return ("f", round(float(v) + OFF_EDGE, 6))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, bool):
