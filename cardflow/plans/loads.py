@@ -11,6 +11,7 @@ recomputation.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from cardflow.operators.snapshots import current_branches, current_customers
 from cardflow.plans.inputs import CardInputs
 from cardflow.session import shared_dir
 from cardflow.sources import catalog
+from cardflow.sources.http import fetch_json
 from cardflow.sources.keyed_table import KeyedTable
 from cardflow.sources.tables import read_json_lines
 
@@ -273,6 +275,31 @@ def loan_etl_load(spark: SparkSession, data_dir: str, database: str | None = Non
     return run_loan_etl(spark, CardInputs(spark, data_dir).loan_responses, database, shared_dir(spark, "loans"))
 
 
+def fetch_and_load_loans(spark: SparkSession, urls: DataFrame, database: str, location: str | None = None,
+                         fetch: Callable[[DataFrame], DataFrame] = fetch_json) -> DataFrame:
+    """Fetch every loan page once and replace the loan table if all are good.
+
+    ``fetch`` turns a table of urls into answers (see
+    :func:`cardflow.sources.http.fetch_json`). The answers are written below
+    ``location`` before anything reads them, so the pages checked are the
+    pages loaded. Ends normally either way and reports each url: the answer's
+    status and error, whether it succeeded, its records, and how many of them
+    this run loaded.
+    """
+    location = location or shared_dir(spark, "loan_fetch")
+    catalog.write_parquet(fetch(urls.select("url").distinct()), f"{location}/answers")
+    answers = spark.read.parquet(f"{location}/answers")
+    try:
+        run_loan_etl(spark, answers, database, location)
+        loaded = True
+    except LoanLoadError:
+        loaded = False
+    records = F.when(F.col("SUCCEEDED"), F.col("RECORDS"))
+    return loan_ops.loan_fetch_status(answers).select(
+        "URL", F.col("LAST_STATUS_CODE").alias("STATUS_CODE"), F.col("LAST_ERROR").alias("ERROR"), "SUCCEEDED",
+        records.alias("RECORDS"), (records if loaded else F.lit(0)).cast("bigint").alias("LOADED_RECORDS"))
+
+
 def loan_approval_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit the approval model on the labelled loan table, store it, and
     score every record of the fetched loan pages.

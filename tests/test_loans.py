@@ -116,3 +116,32 @@ def test_a_body_is_one_array_and_numbers_stay_numbers(spark):
     found = {r.Application_ID: r.Credit_History for r in loans.loan_records_from_responses(frame).collect()}
     assert found == {"A0": 1, "A1": 1, "A2": None, "A3": 0, "A4": None, "A5": None, "A6": None, "A7": None}
     assert {r.URL: r.SUCCEEDED for r in loans.loan_fetch_status(frame).collect()} == {"u1": False, "u2": False, "u3": False, "u4": True}
+
+
+def test_pages_are_fetched_once_and_loaded_from_the_copy(spark, tmp_path):
+    asked = tmp_path / "asked"
+    asked.mkdir()
+    folder, record = str(asked), REC
+
+    class Page(io.BytesIO):
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def opener(url, timeout):
+        # A made-up service that leaves a file for every request.
+        import tempfile
+        tempfile.mkstemp(prefix=url.rsplit("/", 1)[1] + "-", dir=folder)
+        return Page(f"[{record}]".encode() if "good" in url else b"[{]")
+
+    for pages, loaded in ((["good1", "good2"], 1), (["good1", "bad1"], 0)):
+        urls = spark.createDataFrame([(f"http://pages.example.com/{p}",) for p in pages * 2], "url string")
+        before = len(list(asked.iterdir()))
+        report = loads.fetch_and_load_loans(spark, urls, "fetched_" + tmp_path.name.replace("-", "_"), str(tmp_path / str(loaded)),
+                                            fetch=lambda u: http.fetch_json(u, opener=opener)).collect()
+        assert len(report) == 2 and {r.LOADED_RECORDS for r in report} == {loaded}
+        assert len(list(asked.iterdir())) - before == 2
