@@ -4,7 +4,8 @@ A text becomes a normalised TF-IDF vector of its character n-grams. Each
 language is described by several centroids, found by clustering a bounded
 sample of labelled texts, and a text gets the language of the centroid with
 the highest cosine. Texts too far from every centroid are rejected; how far
-is too far depends on the text's length, as short texts are never close.
+is too far depends on how many different n-grams a text has, as texts with
+few of them, short or repetitive, are never close.
 """
 
 from __future__ import annotations
@@ -54,6 +55,11 @@ def ngram_counts(text: str | None) -> tuple[np.ndarray, int]:
     return counts, letters
 
 
+def evidence(counts: np.ndarray) -> int:
+    """Binary digits of the number of different n-grams."""
+    return int(np.count_nonzero(counts)).bit_length()
+
+
 def unit_vector(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """TF-IDF vector of length 1; all zeros for a text without n-grams."""
     vector = np.log1p(counts) * rarity
@@ -74,7 +80,7 @@ def cluster(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Centroids (one per row) with their languages, n-gram weights and least cosine by log2 of a text's letters."""
+    """Centroids (one per row) with their languages, n-gram weights and least cosine by a text's ``evidence``."""
 
     languages: list[str]
     centres: np.ndarray
@@ -89,7 +95,7 @@ class LanguageModel:
         cosines = self.centres @ unit_vector(counts, self.rarity)
         best = int(cosines.argmax())
         score = min(1.0, max(0.0, float(cosines[best])))
-        return self.languages[best], score, score < self.least[min(letters.bit_length(), len(self.least) - 1)]
+        return self.languages[best], score, score < self.least[evidence(counts)]
 
 
 def fit(labelled: DataFrame, sample_per_language: int = 300, clusters: int = 4, slack: float = 0.5) -> LanguageModel:
@@ -97,8 +103,8 @@ def fit(labelled: DataFrame, sample_per_language: int = 300, clusters: int = 4,
 
     At most ``sample_per_language`` whole texts of each language are used,
     chosen by a hash of the id. A text is later rejected if its cosine is
-    under ``slack`` times the lowest that pieces of such texts of about its
-    length reach.
+    under ``slack`` times the lowest that pieces of such texts with about as
+    many different n-grams reach.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = lookup(labelled.where(F.col("lang").isNotNull()).select("doc_id", "lang")
@@ -129,7 +135,7 @@ def fit(labelled: DataFrame, sample_per_language: int = 300, clusters: int = 4,
             for size in range(24):
                 counts, letters = ngram_counts(text[:1 << size])
                 if letters:
-                    slot = letters.bit_length()
+                    slot = evidence(counts)
                     least[slot] = min(least[slot], (centres @ unit_vector(counts, rarity)).max())
                 if 1 << size >= len(text):
                     break

@@ -22,11 +22,12 @@ def test_texts_without_a_known_language(spark):
     french = "le renard brun saute par dessus le chien paresseux pendant la pluie du soir "
     rows = [(i, english * (i % 5 + 1), "en") for i in range(40)] + [(100 + i, french * (i % 5 + 1), "fr") for i in range(40)]
     rows += [(200, None, "en"), (201, "", None), (202, "123 !?", "en"), (203, "быстрая лиса прыгает через ленивую собаку " * 5, None),
-             (204, english.upper() * 20_000, None), (None, "le chien du soir", None), (205, "the dog", None)]
+             (204, english.upper() * 20_000, None), (None, "le chien du soir", None), (205, "the dog", None),
+             (206, "dog " * 9000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "1 AS score", "2 AS place")
     found = {r.doc_id: r for r in language_id.identify_languages(docs).collect()}
-    assert [found[i].lang_pred for i in (200, 201, 202, 204, None, 205)] == ["und", "und", "und", "en", "fr", "en"]
-    assert found[203].lang_pred in ("en", "fr") and found[203].rejected and not found[204].rejected
+    assert [found[i].lang_pred for i in (200, 201, 202, 204, None, 205, 206)] == ["und", "und", "und", "en", "fr", "en", "en"]
+    assert found[203].lang_pred in ("en", "fr") and found[203].rejected and not found[204].rejected and not found[206].rejected
     assert all(0 <= r.score <= 1 for r in found.values())
     kept = language_id.with_known_language(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()}.isdisjoint({200, 201, 202, 203})
