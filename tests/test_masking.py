@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hmac
+
 from cardflow.plans import queries
 from cardflow.plans.inputs import CardInputs
 
@@ -19,6 +21,8 @@ def test_tokens_stand_for_their_originals(spark, small_dir):
         assert all((o is None) == (t is None) and (o is None or str(o) not in t) for o, t in pairs)
     again = queries.masked_transaction_extract(spark, small_dir, b"first")
     assert {r.CARD_TOKEN for r in again.collect()} == {r.CARD_TOKEN for r in masked}
+    card = next(r for r in tx.where("CUST_CC_NO IS NOT NULL").limit(1).collect()).CUST_CC_NO
+    assert hmac.new(b"first", f"card:{card}".encode(), "sha256").hexdigest() in {r.CARD_TOKEN for r in masked}
     assert "first" not in again._jdf.queryExecution().toString()
     other = {r.CARD_TOKEN for r in queries.masked_transaction_extract(spark, small_dir, b"second").collect()}
     assert other & {r.CARD_TOKEN for r in masked} <= {None}
