@@ -109,11 +109,13 @@ def plan_mix(rows: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: flo
                                                  "blocks long, step long, ends array<long>")
     before = Window.partitionBy("s").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = slices.withColumn("first", F.coalesce(F.sum("w").over(before), F.lit(0))).drop("w") \
-        .join(sources, F.col("s").eqNullSafe(F.col("name"))).drop("name")
+        .join(sources, F.col("s").eqNullSafe(F.col("name"))).drop("name").withColumn("s", F.struct(F.col("s").alias("source")))
 
-    inside = Window.partitionBy("source", "_slice").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.select(F.struct("*").alias("_row"), "source", "_words", "_order").withColumn("_slice", slice_).withColumn("_before", F.coalesce(F.sum("_words").over(inside), F.lit(0)))
-    placed = placed.join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("_slice") == F.col("slice")))
+    # As a struct a null source equals itself, so the join finds the rows where the window has put them.
+    inside = Window.partitionBy("_source", "_slice").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.select(F.struct("*").alias("_row"), F.struct("source").alias("_source"), "_words", "_order") \
+        .withColumn("_slice", slice_).withColumn("_before", F.coalesce(F.sum("_words").over(inside), F.lit(0)))
+    placed = placed.join(starts, (F.col("_source") == F.col("s")) & (F.col("_slice") == F.col("slice")))
 
     def copy(number: int):
         at = F.col("first") + F.col("_before") + number * F.col("_source_words")
