@@ -30,8 +30,10 @@ from cardflow.llm.tables import stored
 WINDOW, END_ID = 1024, 0
 #: Remainders per shard, on average: about 10 MB of token ids.
 SHARD_ROWS = 4096
-#: BM25 saturation and length weight; terms in more than this share of a shard's texts are not searched for.
-K1, B, COMMON = 1.2, 0.75, 0.1
+#: BM25 saturation and length weight.
+K1, B = 1.2, 0.75
+#: Terms in more than this share of a shard's texts are scored by matrix products, for so many seeds at once.
+DENSE, AHEAD = 0.04, 32
 #: How the vocabulary's byte-level BPE splits a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: White space of this length is beyond the fast tokenizer.
@@ -61,42 +63,60 @@ def checksum(ids: np.ndarray) -> int:
 
 
 class Bm25Index:
-    """Inverted index over the token ids of a shard's texts."""
+    """Inverted index over the token ids of a shard's texts.
 
-    def __init__(self, texts: list[np.ndarray]):
+    Terms found in many texts are columns of a matrix, whose products give
+    many texts' scores at once. Weights are whole multiples of 2 ** -24, so
+    their sums are exact in any order, and equal texts get equal scores.
+    """
+
+    def __init__(self, texts: list[np.ndarray], times: list[np.ndarray] | None = None):
+        """``texts`` are token ids; if ``times`` tells how often each occurs, they are distinct."""
+        if times is None:
+            texts, times = zip(*(np.unique(text, return_counts=True) for text in texts))
         self.count = len(texts)
-        lengths = np.array([len(t) for t in texts])
-        where = np.repeat(np.arange(self.count), lengths)
-        pairs, times = np.unique(np.concatenate(texts).astype(np.int64) * self.count + where, return_counts=True)
-        terms, self.texts = np.divmod(pairs, self.count)
-        _, first, found_in = np.unique(terms, return_index=True, return_counts=True)
-        self.starts, self.found_in = first, found_in
-        rarity = np.log1p((self.count - found_in + 0.5) / (found_in + 0.5))
+        lengths = np.array([t.sum() for t in times])
+        where, terms, times = np.repeat(np.arange(self.count), [len(t) for t in texts]), np.concatenate(texts), np.concatenate(times)
+        order = np.argsort(terms, kind="stable")
+        self.texts, times = where[order], times[order]
+        _, self.starts, self.found_in = np.unique(terms[order], return_index=True, return_counts=True)
+        rarity = np.log1p((self.count - self.found_in + 0.5) / (self.found_in + 0.5))
         norm = K1 * (1 - B + B * lengths / lengths.mean())
-        self.weights = np.repeat(rarity, found_in) * times * (K1 + 1) / (times + norm[self.texts])
-        slots = np.repeat(np.arange(len(first)), found_in)
-        slots = np.where(found_in[slots] <= max(2, COMMON * self.count), slots, -1)
-        order = np.argsort(self.texts, kind="stable")
-        self.terms_of = np.split(slots[order], np.cumsum(np.bincount(self.texts, minlength=self.count))[:-1])
+        weights = np.repeat(rarity, self.found_in) * times * (K1 + 1) / (times + norm[self.texts])
+        self.weights = np.ceil(weights * (1 << 24)) / (1 << 24)
+        slots = np.repeat(np.arange(len(self.starts)), self.found_in)
+        frequent = self.found_in > DENSE * self.count
+        dense = frequent[slots]
+        self.matrix = np.zeros((int(frequent.sum()), self.count))
+        self.matrix[(np.cumsum(frequent) - 1)[slots[dense]], self.texts[dense]] = self.weights[dense]
+        rare, owners = slots[~dense], self.texts[~dense]
+        self.terms_of = np.split(rare[np.argsort(owners, kind="stable")], np.cumsum(np.bincount(owners, minlength=self.count))[:-1])
+        self.ahead: dict[int, np.ndarray] = {}
+
+    def look_ahead(self, texts: np.ndarray) -> None:
+        """Score the frequent terms of texts that are soon asked for."""
+        self.ahead = dict(zip(texts.tolist(), (self.matrix[:, texts] > 0).T.astype(float) @ self.matrix))
 
     def neighbours(self, text: int, unused: np.ndarray) -> np.ndarray:
-        """Unused texts that share a searched term with ``text``, best first, ties to the earlier text."""
+        """Unused texts that share a term with ``text``, best first, ties to the earlier text."""
+        if int(text) not in self.ahead:
+            self.look_ahead(np.array([text]))
         terms = self.terms_of[text]
-        terms = terms[terms >= 0]
         sizes = self.found_in[terms]
         rows = np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        scores = np.bincount(self.texts[rows], self.weights[rows], self.count) * unused
+        scores = (np.bincount(self.texts[rows], self.weights[rows], self.count) + self.ahead[int(text)]) * unused
         found = np.flatnonzero(scores)
         return found[np.argsort(-scores[found], kind="stable")]
 
 
-def fill_windows(texts: list[np.ndarray], window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
+def fill_windows(texts: list[np.ndarray], window: int = WINDOW, index: Bm25Index | None = None) -> list[tuple[int, int, int, int, int]]:
     """Pack texts into windows: (text, start in it, length, window number, offset in the window) per piece.
 
     Seeds are taken from the longest text down. When no neighbour is left,
-    the next seed candidate fills the window.
+    the next seed candidate fills the window. ``index`` may know more of each
+    text than is to be packed.
     """
-    index, out, number = Bm25Index(texts), [], 0
+    index, out, number = index or Bm25Index(texts), [], 0
     left, begun = np.array([len(t) for t in texts]), np.zeros(len(texts), np.int64)
     seeds = np.argsort(-left, kind="stable")
     at = 0
@@ -113,19 +133,14 @@ def fill_windows(texts: list[np.ndarray], window: int = WINDOW) -> list[tuple[in
             out.append((int(text), int(begun[text]), length, number, used))
             begun[text], left[text], used = begun[text] + length, left[text] - length, used + length
 
+        if int(seed) not in index.ahead:
+            index.look_ahead(seeds[at:][left[seeds[at:]] > 0][:AHEAD])
         take(seed)
         if used < window:
-            near = index.neighbours(seed, left > 0)
-            for text in near:
-                if left[text] <= window - used:
-                    take(text)
-                    if used == window:
-                        break
-            for text in near:
+            for text in index.neighbours(seed, left > 0):
+                take(text)
                 if used == window:
                     break
-                if left[text]:
-                    take(text)
         filler = at
         while used < window and filler < len(seeds):
             if left[seeds[filler]]:

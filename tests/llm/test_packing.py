@@ -59,9 +59,8 @@ def test_neighbours_are_ranked_by_bm25():
         total = 0.0
         for term in set(query):
             found, times = sum(term in t for t in texts), int((text == term).sum())
-            if found <= packing.COMMON * len(texts):
-                norm = packing.K1 * (1 - packing.B + packing.B * len(text) / average)
-                total += np.log1p((len(texts) - found + 0.5) / (found + 0.5)) * times * (packing.K1 + 1) / (times + norm)
+            norm = packing.K1 * (1 - packing.B + packing.B * len(text) / average)
+            total += np.log1p((len(texts) - found + 0.5) / (found + 0.5)) * times * (packing.K1 + 1) / (times + norm)
         return total
 
     unused = np.arange(80) % 3 > 0
@@ -80,3 +79,10 @@ def test_related_texts_share_a_window():
     for text, _, _, window, _ in packing.fill_windows(texts):
         windows[window].add(text % 4)
     assert sum(len(t) == 1 for t in windows.values()) >= 0.7 * len(windows)
+
+
+def test_a_large_group_of_copies_has_neighbours():
+    rng = np.random.default_rng(4)
+    texts = [np.arange(100) if i % 3 == 0 else rng.integers(100, 5000, 100) for i in range(90)]
+    near = packing.Bm25Index(texts).neighbours(0, np.arange(90) > 0)
+    assert near[:29].tolist() == list(range(3, 90, 3))
