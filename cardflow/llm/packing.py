@@ -2,11 +2,11 @@
 
 Every document becomes its token ids and an end token. Whole windows of a
 long document stand alone; what is left over at its end, or a short
-document, is packed. These remainders are dealt evenly into shards. A shard
-builds a BM25 inverted index over its remainders; a seed document asks it
-for its nearest unused neighbours, which fill the seed's window in order of
-score, and the neighbour that no longer fits is cut to fill the last gap.
-So only the last window of a shard can need padding.
+document, is packed. These remainders are dealt evenly into shards. A shard builds a
+BM25 inverted index over the whole documents of its remainders; a seed
+document asks it for its nearest unused neighbours, which fill the seed's
+window in order of score, and the neighbour that no longer fits is cut to
+fill the last gap. So only the last window of a shard can need padding.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from cardflow.llm.tables import stored
 
 WINDOW, END_ID = 1024, 0
-#: Remainders per shard, on average: about 10 MB of token ids.
-SHARD_ROWS = 4096
+#: Distinct terms of all documents in a shard, on average: about 4,000 documents.
+SHARD_TERMS = 3 << 18
 #: BM25 saturation and length weight.
 K1, B = 1.2, 0.75
 #: Terms in more than this share of a shard's texts are scored by matrix products, for so many seeds at once.
@@ -163,30 +163,36 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW
 
     def cut(batches):
         for batch in batches:
-            rows, ids_of = [], []
+            rows, ids_of, terms, times = [], [], [], []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = token_ids(text.as_py(), folder)
                 for start in range(0, len(ids), window):
                     piece = ids[start:start + window]
                     rows.append((doc, start, len(piece), checksum(piece), len(ids)))
                     ids_of.append(piece.astype(np.int32) if with_ids or len(piece) < window else None)
+                    found = np.unique(ids.astype(np.int32), return_counts=True) if len(piece) < window else (None, None)
+                    terms.append(found[0])
+                    times.append(found[1])
             doc, *numbers = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc, batch.schema.field("doc_id").type), *[pa.array(n, pa.int64()) for n in numbers],
-                 pa.array(ids_of, pa.list_(pa.int32()))],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+                 *[pa.array(column, pa.list_(pa.int32())) for column in (ids_of, terms, times)]],
+                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids", "terms", "times"])
 
-    columns = f"doc_id {doc_id}, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
+    columns = f"doc_id {doc_id}, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>, terms array<int>, times array<int>"
     pieces = stored(docs.select("doc_id", "text").mapInArrow(cut, columns)
                     .withColumn("row", F.monotonically_increasing_id()), "token_pieces")
     whole = pieces.where(F.col("length") == window)
     rest = pieces.where(F.col("length") < window)
-    shards = max(1, round(rest.count() / SHARD_ROWS))
+    size, = rest.agg(F.sum(F.size("terms"))).first()
+    shards = max(1, round((size or 0) / SHARD_TERMS))
+    placed = rest.withColumn("place", F.pmod(F.xxhash64("row"), F.lit(1 << 30)) / (1 << 30))
 
     def fill(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("row", ignore_index=True)
         texts = [np.asarray(ids) for ids in shard["ids"]]
-        placed = pd.DataFrame(fill_windows(texts, window), columns=["text", "from", "length", "window", "offset"])
+        index = Bm25Index(shard["terms"].tolist(), shard["times"].tolist())
+        placed = pd.DataFrame(fill_windows(texts, window, index), columns=["text", "from", "length", "window", "offset"])
         ids = [texts[t][a:a + n] for t, a, n in zip(placed["text"], placed["from"], placed["length"])]
         rows = shard.loc[placed["text"]].reset_index(drop=True)
         return pd.DataFrame({
@@ -195,7 +201,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW
             "sequence_id": 2 * ((int(shard["shard"].iloc[0]) << 32) + placed["window"]), "offset": placed["offset"],
             "ids": ids if with_ids else None})
 
-    filled = rest.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")).groupBy("shard") \
+    filled = placed.withColumn("shard", F.floor(F.col("place") * shards).cast("int")).drop("place").groupBy("shard") \
         .applyInPandas(fill, f"doc_id {doc_id}, start long, length long, ids_crc32 long, doc_tokens long, "
                              "sequence_id long, offset long, ids array<int>")
     packed = whole.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", (2 * F.col("row") + 1).alias("sequence_id"),

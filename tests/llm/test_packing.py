@@ -86,3 +86,21 @@ def test_a_large_group_of_copies_has_neighbours():
     texts = [np.arange(100) if i % 3 == 0 else rng.integers(100, 5000, 100) for i in range(90)]
     near = packing.Bm25Index(texts).neighbours(0, np.arange(90) > 0)
     assert near[:29].tolist() == list(range(3, 90, 3))
+
+
+def made_up_topics(rng, topics, each, words):
+    """Texts of several topics in turn: random words of the vocabulary, 200 for each topic."""
+    fast, _ = packing._tokenizers(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    known = [word for word in map(fast.decode, ([i] for i in range(1000, 40_000))) if word[0] == " " and word[1:].isalpha()]
+    of_topic = rng.permutation(known)[:200 * topics].reshape(topics, 200)
+    return ["".join(rng.choice(of_topic[t], words)) for _ in range(each) for t in range(topics)]
+
+
+def test_long_documents_are_known_by_their_whole_text(spark):
+    texts = [text.split() for text in made_up_topics(np.random.default_rng(6), 2, 21, 1020)]
+    texts = [texts[0] + texts[1][:80]] + [words[:60] for words in texts[1:]]
+    docs = [(i, " " + " ".join(words)) for i, words in enumerate(texts)]
+    packed = packing.pack(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    last = max((row for row in packed if row.doc_id == 0), key=lambda row: row.start)
+    beside = [row.doc_id for row in packed if row.sequence_id == last.sequence_id and row.doc_id]
+    assert last.start == packing.WINDOW and beside and all(doc % 2 == 0 for doc in beside)
