@@ -2,7 +2,9 @@
 
 Every document becomes its token ids and an end token. Whole windows of a
 long document stand alone; what is left over at its end, or a short
-document, is packed. These remainders are dealt evenly into shards. A shard builds a
+document, is packed. These remainders are dealt into shards by content, so
+that related documents meet however many shards there are; only a neighbour
+just across the border between two shards is out of reach. A shard builds a
 BM25 inverted index over the whole documents of its remainders; a seed
 document asks it for its nearest unused neighbours, which fill the seed's
 window in order of score, and the neighbour that no longer fits is cut to
@@ -25,6 +27,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.llm.related import with_place
 from cardflow.llm.tables import stored
 
 WINDOW, END_ID = 1024, 0
@@ -184,9 +187,9 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW
                     .withColumn("row", F.monotonically_increasing_id()), "token_pieces")
     whole = pieces.where(F.col("length") == window)
     rest = pieces.where(F.col("length") < window)
-    size, = rest.agg(F.sum(F.size("terms"))).first()
+    count, size = rest.agg(F.count("*"), F.sum(F.size("terms"))).first()
     shards = max(1, round((size or 0) / SHARD_TERMS))
-    placed = rest.withColumn("place", F.pmod(F.xxhash64("row"), F.lit(1 << 30)) / (1 << 30))
+    placed = with_place(rest, count) if shards > 1 else rest.withColumn("place", F.lit(0.0))
 
     def fill(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("row", ignore_index=True)

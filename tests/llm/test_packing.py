@@ -96,6 +96,19 @@ def made_up_topics(rng, topics, each, words):
     return ["".join(rng.choice(of_topic[t], words)) for _ in range(each) for t in range(topics)]
 
 
+def test_related_texts_meet_across_shards(spark, monkeypatch):
+    texts = made_up_topics(np.random.default_rng(5), 40, 24, 100)
+    monkeypatch.setattr(packing, "SHARD_TERMS", 4000)
+    packed = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len({row.sequence_id >> 33 for row in packed}) > 10
+    assert sum(row.length for row in packed) == sum(len(packing.token_ids(t, os.environ["TOKENIZER_DIR"])) for t in texts)
+    windows = defaultdict(list)
+    for row in packed:
+        windows[row.sequence_id].append(row.doc_id % 40)
+    pairs = [a == b for held in windows.values() for i, a in enumerate(held) for b in held[:i]]
+    assert np.mean(pairs) > 0.6
+
+
 def test_long_documents_are_known_by_their_whole_text(spark):
     texts = [text.split() for text in made_up_topics(np.random.default_rng(6), 2, 21, 1020)]
     texts = [texts[0] + texts[1][:80]] + [words[:60] for words in texts[1:]]
