@@ -111,7 +111,7 @@ def test_related_texts_meet_across_shards(spark, monkeypatch):
 
 def test_long_documents_are_known_by_their_whole_text(spark):
     texts = [text.split() for text in made_up_topics(np.random.default_rng(6), 2, 21, 1020)]
-    texts = [texts[0] + texts[1][:80]] + [words[:60] for words in texts[1:]]
+    texts = [texts[0] + texts[1][-80:]] + [words[:60] for words in texts[1:]]
     docs = [(i, " " + " ".join(words)) for i, words in enumerate(texts)]
     packed = packing.pack(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     last = max((row for row in packed if row.doc_id == 0), key=lambda row: row.start)
