@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm import exact_dedup, html_text, language_id, licences, line_dedup, mixing, packing, sharding, simhash, vector_search
+from cardflow.llm import benchmark_leaks, exact_dedup, fill_in_middle, html_text, language_id, licences, line_dedup, mixing, packing, sharding, simhash, vector_codes, vector_search
 from cardflow.llm.tables import read_table, stored
 
 
@@ -51,6 +51,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.top_k(read_table(spark, data_dir, "embeddings"))
 
 
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of 16 codebook entries, with what the code loses."""
+    return vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page, without menus, adverts, comments and markup."""
     return html_text.extract_pages(read_table(spark, data_dir, "pages"))
@@ -64,3 +69,20 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the documents that repeats, or nearly repeats, an earlier line."""
     return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat benchmark passages, and a digest of the items they come from."""
+    leaks = benchmark_leaks.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return leaks.withColumn("n_hit", hit).select(
+        "doc_id", F.col("n_words").cast("bigint").alias("n_words"), "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as fill-in-the-middle text, by digest, with the digest of the text restored from it."""
+    texts = fill_in_middle.rearrange(read_table(spark, data_dir, "documents"))
+    return texts.withColumn("restored", fill_in_middle.restore("output", "form")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
