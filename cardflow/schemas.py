@@ -61,6 +61,9 @@ LOAN_RESPONSE = _struct(
 # Raw JSON Lines from the landing folder, one row per line.
 FEED_LINE = _struct(("feed", _S), ("file_name", _S), ("line_no", _L), ("line", _S))
 
+# Log of transaction files delivered to the landing folder, one row per delivery with its lines.
+FEED_DELIVERY = _struct(("delivery_id", _L), ("file_name", _S), ("delivered_at", _TS), ("line_count", _L), ("lines", T.ArrayType(_S)))
+
 # Clean tables, in output column order.
 CLEAN_CUSTOMER = _struct(
     ("SSN", _I), ("FIRST_NAME", _S), ("MIDDLE_NAME", _S), ("LAST_NAME", _S),

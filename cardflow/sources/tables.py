@@ -19,6 +19,7 @@ RAW_SCHEMAS = {
     "loan_applications": schemas.LOAN_APPLICATION,
     "loan_responses": schemas.LOAN_RESPONSE,
     "feed_lines": schemas.FEED_LINE,
+    "feed_deliveries": schemas.FEED_DELIVERY,
 }
 
 
