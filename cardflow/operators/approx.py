@@ -58,3 +58,33 @@ def heavy_hitter_cards(tx: DataFrame, share: float = 0.01) -> DataFrame:
         .where(F.col("APPROX_COUNT") >= F.lit(share) * F.col("_t"))
         .select("CUST_CC_NO", "APPROX_COUNT", (F.col("APPROX_COUNT") / F.col("_t")).alias("SHARE"))
     )
+
+
+# Size of a day's sketch: 2 ** 14 hashes, at most 128 KB, for an error below 1 % in two of three cases.
+SKETCH_SIZE = 14
+
+
+def daily_card_sketches(tx_parts: DataFrame) -> DataFrame:
+    """One theta sketch of the cards active on each day: YEAR, MONTH, DAY and CARDS.
+
+    A sketch keeps the smallest hashes, so those of several days can be
+    joined and intersected later without the transactions. Days are those of
+    the day key, real dates or not.
+    """
+    active = tx_parts.where(F.col("CUST_CC_NO").isNotNull() & F.col("YEAR").isNotNull() & F.col("MONTH").between(1, 12))
+    return active.groupBy("YEAR", "MONTH", "DAY").agg(F.theta_sketch_agg("CUST_CC_NO", SKETCH_SIZE).alias("CARDS"))
+
+
+def card_overlap(periods: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Cards active in both and in either of two periods, from sketches alone.
+
+    ``periods`` has PERIOD and CARDS (a sketch), any number of rows for each
+    period; ``pairs`` has PERIOD_A and PERIOD_B, by default every period with
+    every later one.
+    """
+    whole = periods.groupBy("PERIOD").agg(F.theta_union_agg("CARDS", SKETCH_SIZE).alias("CARDS"))
+    a, b = (whole.select(F.col("PERIOD").alias(f"PERIOD_{x}"), F.col("CARDS").alias(f"_{x}")) for x in "AB")
+    both = a.join(b, F.col("PERIOD_A") < F.col("PERIOD_B")) if pairs is None else pairs.join(a, "PERIOD_A").join(b, "PERIOD_B")
+    either = F.theta_sketch_estimate(F.theta_union("_A", "_B", SKETCH_SIZE))
+    common = F.theta_sketch_estimate(F.theta_intersection("_A", "_B"))
+    return both.select("PERIOD_A", "PERIOD_B", F.least(common, either).alias("APPROX_BOTH"), either.alias("APPROX_EITHER"))

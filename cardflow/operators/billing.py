@@ -40,20 +40,23 @@ def unusual_card_spend(tx: DataFrame, min_history: int = 10, threshold: float =
     The past is summed per card and day first, so a card's window holds days
     rather than transactions, and a fleet card's rows never meet in one task.
     Values are summed as distances from the card's median day, which keeps
-    the variance accurate beside a few very large amounts.
+    the variance accurate beside a few very large amounts. A past of equal
+    amounts has no deviation, whatever rounding leaves of it, and no result.
     """
     value = F.col("TRANSACTION_VALUE")
     rows = latest_transactions(tx).where(F.col("CUST_CC_NO").isNotNull() & F.col("TIMEID").isNotNull() & value.isNotNull())
     days = rows.groupBy("CUST_CC_NO", "TIMEID").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"), (F.var_pop(value) * F.count(F.lit(1))).alias("spread"))
+        F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"), (F.var_pop(value) * F.count(F.lit(1))).alias("spread"),
+        F.min(value).alias("least"), F.max(value).alias("most"))
     before = Window.partitionBy("CUST_CC_NO").orderBy("TIMEID").rowsBetween(Window.unboundedPreceding, -1)
     centre = F.median("mean").over(Window.partitionBy("CUST_CC_NO"))
     shifted = days.withColumn("shift", F.col("mean") - centre).withColumn("centre", centre)
     past = shifted.select(
         F.col("CUST_CC_NO").alias("_card"), F.col("TIMEID").alias("_day"), "centre",
         F.sum("n").over(before).alias("PRIOR_COUNT"), F.sum(F.col("n") * F.col("shift")).over(before).alias("first"),
-        F.sum(F.col("spread") + F.col("n") * F.col("shift") ** 2).over(before).alias("second")
-    ).where(F.col("PRIOR_COUNT") >= max(min_history, 2)).select(
+        F.sum(F.col("spread") + F.col("n") * F.col("shift") ** 2).over(before).alias("second"),
+        (F.min("least").over(before) < F.max("most").over(before)).alias("varies")
+    ).where((F.col("PRIOR_COUNT") >= max(min_history, 2)) & F.col("varies")).select(
         "_card", "_day", "PRIOR_COUNT", (F.col("centre") + F.col("first") / F.col("PRIOR_COUNT")).alias("PRIOR_MEAN"),
         F.sqrt(F.greatest(F.col("second") - F.col("first") ** 2 / F.col("PRIOR_COUNT"), F.lit(0.0)) / (F.col("PRIOR_COUNT") - 1))
         .alias("PRIOR_STDDEV")).where(F.col("PRIOR_STDDEV") > 0)
