@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from cardflow import schemas
 from cardflow.operators import loans as loan_ops
-from cardflow.operators import models, quality, reports, updates, upserts
-from cardflow.operators import cleaning
+from cardflow.operators import approx, cleaning, forecasts, models, quality, reports, updates, upserts
 from cardflow.operators.cleaning import DEFAULT_AREA_CODE
 from cardflow.operators.snapshots import current_branches, current_customers
 from cardflow.plans.inputs import CardInputs
 from cardflow.session import shared_dir
 from cardflow.sources import catalog
+from cardflow.sources.card_store import CardStore
 from cardflow.sources.http import fetch_json
 from cardflow.sources.keyed_table import KeyedTable
 from cardflow.sources.tables import read_json_lines
@@ -316,3 +316,27 @@ def loan_approval_model(spark: SparkSession, data_dir: str, model_path: str | No
     scored = spark.read.parquet(f"{model_path}/scored")
     catalog.write_parquet(models.approval_accuracy(scored), f"{model_path}/accuracy")
     return scored.drop("Application_Status")
+
+
+def card_lookup_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the current transactions for lookups by card and month; how many files each lookup concerns."""
+    store = CardStore(spark, root or shared_dir(spark, "card_lookup"))
+    store.write(cleaning.with_date_parts(upserts.latest_transactions(CardInputs(spark, data_dir).transactions)))
+    return store.lookup_costs()
+
+
+def approx_card_overlap(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store a sketch of each day's active cards, and estimate the overlap of every two months from them."""
+    days = catalog.write_parquet(approx.daily_card_sketches(CardInputs(spark, data_dir).transaction_parts),
+                                 root or shared_dir(spark, "daily_cards"))
+    months = spark.read.parquet(days).withColumn("PERIOD", F.format_string("%04d%02d", "YEAR", "MONTH"))
+    return approx.card_overlap(months).withColumnsRenamed({"PERIOD_A": "MONTH_A", "PERIOD_B": "MONTH_B"})
+
+
+def branch_spend_forecast(spark: SparkSession, data_dir: str, root: str | None = None, last_month: str = "202112") -> DataFrame:
+    """Store each branch's forecast in ``<root>/forecast``, and its test error beside last year's figures in ``<root>/errors``."""
+    root = root or shared_dir(spark, "branch_forecast")
+    catalog.write_parquet(forecasts.branch_spend_forecast(CardInputs(spark, data_dir).transactions, last_month), f"{root}/forecast")
+    stored = spark.read.parquet(f"{root}/forecast")
+    catalog.write_parquet(forecasts.forecast_errors(stored), f"{root}/errors")
+    return stored.drop("LAST_YEAR")

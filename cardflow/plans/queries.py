@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from cardflow import schemas
 from cardflow.operators import (
+    alerts,
     approx,
+    baskets,
     billing,
     history,
     identity,
@@ -489,3 +491,20 @@ def masked_transaction_extract(spark: SparkSession, data_dir: str, key: bytes |
     """
     i = CardInputs(spark, data_dir)
     return masking.masked_transactions(i.transactions, i.current_customers, key or secrets.token_bytes(32))
+
+
+def card_testing_alerts(spark: SparkSession, data_dir: str, small: float = 20.0, large: float = 100.0,
+                        min_small: int = 3, days: int = 30) -> DataFrame:
+    """Large purchases that directly follow several small ones on the same card."""
+    return alerts.card_testing_alerts(CardInputs(spark, data_dir).transactions, small, large, min_small, days)
+
+
+def branches_used_together(spark: SparkSession, data_dir: str, min_percent: float = 5.0) -> DataFrame:
+    """Groups of branches that many customers use together."""
+    return baskets.branches_used_together(CardInputs(spark, data_dir).transactions, min_percent)
+
+
+def customer_field_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer field held at any time, and whether a delivery or an edit set it."""
+    i = CardInputs(spark, data_dir)
+    return history.customer_field_history(i.customer_history, i.edits)
