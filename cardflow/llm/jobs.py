@@ -23,12 +23,13 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix by source weights takes."""
-    sized = mixing.with_sizes(read_table(spark, data_dir, "documents").select("doc_id", "source", "text")).drop("text")
-    taken = F.aggregate("_copies", F.lit(0).cast("bigint"), lambda total, copy: total + copy["words"])
-    return mixing.plan_mix(stored(sized, "sizes")).documents.select(
+    """How many words of each document a mix by source weights takes, counted in the mixed texts."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    taken = mixing.mix(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(F.sum(F.regexp_count("text", F.lit(mixing.WORD))).alias("taken"))
+    planned = mixing.plan_mix(stored(mixing.with_sizes(docs).drop("text"), "sizes")).documents
+    return planned.join(taken, planned["doc_id"].eqNullSafe(taken["taken_id"]), "left").select(
         "doc_id", F.col("_words").alias("size"), F.col("_source_words").alias("source_size"),
-        F.col("_target").alias("target"), taken.alias("taken"))
+        F.col("_target").alias("target"), F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardflow.llm import mixing
+from cardflow.llm import jobs, mixing
 
 
 def test_targets_share_what_full_sources_cannot_take():
@@ -52,3 +52,24 @@ def test_mixed_texts_hold_the_planned_words(spark, monkeypatch):
     got = mixed.select("source", F.regexp_count("text", F.lit(mixing.WORD)).alias("n")).groupBy("source").sum("n")
     assert sorted(map(str, got.collect())) == sorted(map(str, planned.collect()))
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_mixed_documents_equal_a_plain_mix(spark, tmp_path):
+    docs = made_up_documents(spark).where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in jobs.document_mix(spark, str(tmp_path)).collect()}
+
+    by_source = {}
+    for r in mixing.with_sizes(docs.select("doc_id", "source", "text")).collect():
+        by_source.setdefault(r.source, []).append((r["_order"] % 2**64, r["_words"], r.doc_id))
+    names = sorted(by_source, key=lambda s: (s is None, s or ""))
+    sizes = [sum(w for _, w, _ in by_source[s]) for s in names]
+    aims = mixing.targets(sizes, [(3, 1, 2)[i % 3] for i in range(len(names))], 1.5, 2)
+    for name, size, aim in zip(names, sizes, aims):
+        taken, left = {}, round(aim)
+        for _, words, doc in sorted(by_source[name]) * 2:
+            taken[doc] = taken.get(doc, 0) + min(words, left)
+            left -= min(words, left)
+        for _, words, doc in by_source[name]:
+            assert (got[doc].taken, got[doc].size, got[doc].source_size) == (taken[doc], words, size) and got[doc].target == pytest.approx(aim)
+    assert len(got) == docs.count()
