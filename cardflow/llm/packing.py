@@ -40,7 +40,8 @@ DENSE, AHEAD = 0.04, 32
 #: How the vocabulary's byte-level BPE splits a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: White space of this length is beyond the fast tokenizer.
-LONG_SPACE = r"\s{50000}"
+LONG = 50_000
+LONG_SPACE = re.compile(r"\s{%d}" % LONG)
 
 
 @lru_cache(2)
@@ -52,20 +53,20 @@ def _tokenizers(folder: str, name: str) -> tuple[tiktoken.Encoding, tokenizers.T
 
 
 @lru_cache(2)
-def _beyond_fast(folder: str, name: str) -> re.Pattern:
-    """Texts that only the vocabulary's own tokenizer splits right: those with long white space or a token added by name."""
-    added = _tokenizers(folder, name)[1].get_added_tokens_decoder().values()
-    return re.compile("|".join([LONG_SPACE, *[re.escape(token.content) for token in added]]))
+def _named_tokens(folder: str, name: str) -> list[str]:
+    """Tokens that the vocabulary adds by name, such as an end-of-text mark."""
+    return [token.content for token in _tokenizers(folder, name)[1].get_added_tokens_decoder().values()]
 
 
 def token_ids(text: str | None, folder: str, name: str = "byte_bpe_50k") -> np.ndarray:
     """Ids of the whole text, then the end id. Both libraries give the same ids; one is four times as fast.
 
-    A token that the vocabulary adds by name, such as an end-of-text mark, is one id wherever the text spells it.
+    A token that the vocabulary adds by name is one id wherever the text spells it.
     """
     fast, plain = _tokenizers(folder, name)
     text = text or ""
-    ids = plain.encode(text, add_special_tokens=False).ids if _beyond_fast(folder, name).search(text) else fast.encode_ordinary(text)
+    slow = any(token in text for token in _named_tokens(folder, name)) or len(text) >= LONG and LONG_SPACE.search(text)
+    ids = plain.encode(text, add_special_tokens=False).ids if slow else fast.encode_ordinary(text)
     return np.array([*ids, END_ID], "<u4")
 
 
