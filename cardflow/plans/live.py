@@ -12,6 +12,7 @@ from cardflow.plans.inputs import CardInputs
 from cardflow.session import shared_dir
 from cardflow.sources.keyed_table import KeyedTable
 from cardflow.streaming.jobs import batch_path, read_batches, run_stream, table_stream
+from cardflow.streaming.versions import version_changes
 
 # Reports kept current, with the key of each as text.
 REPORT_KEYS = {
@@ -68,37 +69,31 @@ def _read_reports(reports: KeyedTable) -> DataFrame:
     return reports.spark.createDataFrame([], FOLD_REPORT) if stored is None else stored
 
 
-def _report_rows(tx: DataFrame, sign: int) -> DataFrame:
-    """Counts and cents per report and key, to add (1) or take away (-1)."""
+def _report_differences(changes: DataFrame) -> DataFrame:
+    """What each report and key gains and loses by signed transactions: counts, cents and amounts."""
     pairs = F.array(*[F.struct(F.lit(name).alias("REPORT"), F.expr(key).alias("GROUP_KEY")) for name, key in REPORT_KEYS.items()])
-    rows = tx.select(F.explode(pairs).alias("g"), cents("TRANSACTION_VALUE").alias("c")).where(F.col("g.GROUP_KEY").isNotNull())
+    rows = changes.select("SIGN", F.explode(pairs).alias("g"), cents("TRANSACTION_VALUE").alias("c")).where(F.col("g.GROUP_KEY").isNotNull())
     return rows.groupBy("g.REPORT", "g.GROUP_KEY").agg(
-        (sign * F.count(F.lit(1))).alias("n"), (sign * F.coalesce(F.sum("c"), F.lit(0))).alias("c"), (sign * F.count("c")).alias("v"))
+        F.sum("SIGN").alias("n"), F.coalesce(F.sum(F.col("SIGN") * F.col("c")), F.lit(0)).alias("c"),
+        F.coalesce(F.sum(F.when(F.col("c").isNotNull(), F.col("SIGN"))), F.lit(0)).alias("v"))
 
 
 def refresh_reports(spark: SparkSession, raw_stream: DataFrame, root: str) -> DataFrame:
     """Keep counts and values by month, type, branch and customer current as transactions land.
 
-    Each batch stores the latest version of its own rows, looks up the
-    current version of the same ids in earlier batches, and stores what the
-    reports lose by the old versions and gain by the new ones. The reports are
-    the sums of these differences. A replayed batch overwrites its own files
-    and reads only earlier ones, so it adds nothing twice.
+    The stream's checkpointed state holds the current version of every
+    transaction, so a batch costs as much as its own rows, however long the
+    history. Each batch stores what the reports lose by the versions it
+    replaces and gain by the new ones; the reports are the sums of these
+    differences. A replayed batch starts from the same state and overwrites
+    its own files, so it adds nothing twice.
     """
-    kind = "n long, c long, v long"
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        clean = cleaning.clean_transactions(batch)
-        upserts.latest_transactions(clean).write.mode("overwrite").parquet(batch_path(f"{root}/changes", batch_id))
-        new = spark.read.parquet(batch_path(f"{root}/changes", batch_id))
-        stored = spark.read.parquet(f"{root}/changes").where(F.col("batch_id") < batch_id).select(*new.columns)
-        old = upserts.latest_transactions(stored.join(new.select("TRANSACTION_ID"), "TRANSACTION_ID", "left_semi").select(*new.columns))
-        both = upserts.latest_transactions(old.unionByName(new))
-        _report_rows(both, 1).unionByName(_report_rows(old, -1)).write.mode("overwrite").parquet(batch_path(f"{root}/differences", batch_id))
-
-    run_stream(raw_stream, sink, f"{root}/_checkpoint")
-    totals = read_batches(spark, f"{root}/differences", f"REPORT string, GROUP_KEY string, {kind}").groupBy("REPORT", "GROUP_KEY") \
-        .agg(*[F.sum(c).alias(c) for c in "ncv"]).where("n > 0")
+        _report_differences(batch).write.mode("overwrite").parquet(batch_path(f"{root}/differences", batch_id))
+
+    run_stream(version_changes(cleaning.clean_transactions(raw_stream)), sink, f"{root}/_checkpoint")
+    totals = read_batches(spark, f"{root}/differences", "REPORT string, GROUP_KEY string, n long, c long, v long") \
+        .groupBy("REPORT", "GROUP_KEY").agg(*[F.sum(c).alias(c) for c in "ncv"]).where("n > 0")
     return totals.select("REPORT", "GROUP_KEY", F.col("n").alias("TRANSACTION_COUNT"),
                          F.when(F.col("v") > 0, from_cents("c")).alias("TOTAL_VALUE"))
 

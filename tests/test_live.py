@@ -18,6 +18,8 @@ def test_live_reports_equal_the_current_transactions(spark, small_dir, tmp_path,
     live.live_report_refresh(spark, str(tmp_path), root)
     raw.where("TRANSACTION_ID % 2 <> 0 OR TRANSACTION_ID IS NULL OR TRANSACTION_ID < 50").repartition(2).write.mode("append").parquet(table)
     assert_same(live.live_report_refresh(spark, str(tmp_path), root), small_dir, "live_report_refresh")
+    # Nothing but the differences and the checkpoint is stored, so no batch can read earlier transactions.
+    assert sorted(p.name for p in (tmp_path / "out").iterdir()) == ["_checkpoint", "differences"]
 
 
 def test_compaction_folds_every_year_once(spark, small_dir, tmp_path):
