@@ -176,6 +176,9 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose language is recognised, with all their columns unchanged."""
+    """The rows of ``docs`` whose language is recognised, with all their columns unchanged.
+
+    If no document to learn from has a language, none can be judged and all stay.
+    """
     model = fit(docs.where(~held_out(docs["doc_id"])).select("doc_id", "text", "lang"))
-    return docs.where(~predicted(docs["text"], model)["rejected"])
+    return docs.where(~predicted(docs["text"], model)["rejected"]) if model.languages else docs

@@ -34,6 +34,7 @@ def test_texts_without_a_known_language(spark):
     assert language_id.identify_languages(docs.limit(0)).count() == 0
     unlabelled = language_id.identify_languages(docs.withColumn("lang", F.lit(None).cast("string")))
     assert {r.lang_pred for r in unlabelled.collect()} == {"und"}
+    assert language_id.with_known_language(docs.withColumn("lang", F.lit(None).cast("string"))).count() == len(rows)
 
 
 def test_counting_in_pieces_repeats_only_the_seams(monkeypatch):
