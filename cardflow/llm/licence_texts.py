@@ -1,4 +1,4 @@
-"""Licence templates: full short licences, standard file headers, and one-line notices."""
+"""Licence templates: full short licences, standard file headers, one-line notices, and SPDX tags."""
 
 from __future__ import annotations
 
@@ -100,4 +100,6 @@ binary, for any purpose, commercial or non-commercial, and by any means.""",
 def licence_templates() -> list[tuple[str, str]]:
     """Every template as (SPDX identifier, text)."""
     notices = [(licence, notice.format(name)) for licence, names in NAMES.items() for name in names for notice in NOTICES]
-    return notices + [(licence, text) for licence, text in TEXTS.items()]
+    tags = [(licence, f"SPDX-License-Identifier: {licence}{end}") for licence in NAMES.keys() | TEXTS.keys()
+            for end in (["", "-only", "-or-later"] if "GPL" in licence else [""])]
+    return notices + sorted(tags) + [(licence, text) for licence, text in TEXTS.items()]

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from cardflow.llm.licence_texts import licence_templates
 
 WORD = re.compile(r"\w+")
-#: A unit of a passage: up to the end of a sentence or line.
-UNIT = re.compile(r"[^\n]+?(?:[.!?;:](?=\s)|(?=\n)|\Z)")
+#: A unit of a passage: up to the end of a sentence or line. The colon of an SPDX tag ends none.
+UNIT = re.compile(r"[^\n]+?(?:(?:[.!?;]|(?<!-Identifier):)(?=\s)|(?=\n)|\Z)")
 
 
 def bigrams(text: str) -> list[tuple[str, str]]:

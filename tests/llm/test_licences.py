@@ -28,6 +28,14 @@ def test_finds_every_template_inside_prose():
         assert [(f[0], round(f[1], 6)) for f in found] == [(licence, 1.0)]
 
 
+def test_spdx_tags_in_source_files():
+    templates = Templates(licence_templates())
+    for line, licence in [("# SPDX-License-Identifier: MIT", "MIT"), ("/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0"),
+                          ("// SPDX-License-Identifier: CC-BY-NC-SA-4.0", "CC-BY-NC-SA-4.0")]:
+        assert [f[0] for f in templates.find(PROSE + line + "\nimport os\n" + PROSE)] == [licence]
+    assert templates.find(PROSE + "SPDX-License-Identifier: Unheard-Of\n") == []
+
+
 def test_pruning_keeps_the_best_match():
     templates = Templates(licence_templates())
     changed = TEXTS["ISC"].replace("THE AUTHOR", "JANE ROE AND OTHERS").replace("\n", "\n * ")
