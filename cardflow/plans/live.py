@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cardflow import schemas
 from cardflow.functions import cents, from_cents
 from cardflow.operators import cleaning, upserts
+from cardflow.operators.quality import broadcast_if_small
 from cardflow.plans.inputs import CardInputs
 from cardflow.session import shared_dir
-from cardflow.sources.keyed_table import KeyedTable
+from cardflow.sources.keyed_table import KeyedTable, committed_versions, version_path
 from cardflow.streaming.jobs import batch_path, read_batches, run_stream, table_stream
 from cardflow.streaming.versions import version_changes
 
@@ -22,6 +23,9 @@ REPORT_KEYS = {
     "customer": "CAST(CUST_SSN AS STRING)",
 }
 
+# Up to this many transaction ids are sent to every executor rather than shuffling the table to them.
+FEW_IDS = 4_000_000
+
 FOLD_REPORT = ("FOLDED_YEAR int, CHANGE_SETS long, CHANGE_ROWS long, ADDED long, REPLACED long, "
                "BASE_ROWS long, BASE_VALUE double")
 
@@ -32,7 +36,8 @@ def transaction_compaction(spark: SparkSession, data_dir: str, root: str | None
     A change set holds the latest version of every id that landed in one UTC
     month, under ``<root>/changes``. A compaction merges a year's sets into a
     new version of the base, ``<root>/base``; readers keep the old version
-    until the new one is complete. Its row in ``<root>/report`` is written
+    until the new one is complete. Only ids that landed in several change
+    sets are shuffled for it. Its row in ``<root>/report`` is written
     last, so a restarted run repeats only the year that was stopped, and
     folding that year again changes nothing.
     """
@@ -42,24 +47,48 @@ def transaction_compaction(spark: SparkSession, data_dir: str, root: str | None
     packed = F.max(F.struct(*upserts.TRANSACTION_ORDER, *[c for c in landed.columns if c not in upserts.TRANSACTION_ORDER]))
     landed.groupBy("TRANSACTION_ID", "Y", "M").agg(packed.alias("_row")).select("_row.*") \
         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("Y", "M").parquet(f"{root}/changes")
-    changes = spark.read.parquet(f"{root}/changes")
-    columns = [f.name for f in schemas.CLEAN_TRANSACTION.fields]
-    base, reports = KeyedTable(spark, f"{root}/base", upserts.latest_transactions), KeyedTable(spark, f"{root}/report", _last_report)
+    changes, year_of = spark.read.parquet(f"{root}/changes"), F.col("Y")
+    # Ids in one change set only need no merging: they pass from set to base without a shuffle.
+    ids = changes.groupBy("TRANSACTION_ID").agg(F.min("Y").alias("_first"), F.count("*").alias("_sets"))
+    again = ids.where("_sets > 1").select("TRANSACTION_ID", "_first").checkpoint()
+    landings = changes.select("TRANSACTION_ID", "Y").join(broadcast_if_small(again, FEW_IDS), "TRANSACTION_ID").distinct().checkpoint()
+    replaced = {r.Y: r["count"] for r in landings.where("Y > _first").groupBy("Y").count().collect()}
+    again_per_year = {r.Y: r["count"] for r in landings.groupBy("Y").count().collect()}
+    sets = changes.groupBy("Y", "M").agg(F.count("*").alias("n")).groupBy("Y").agg(F.count("*").alias("sets"), F.sum("n").alias("rows"))
+    once = changes.select("TRANSACTION_ID", "Y").join(broadcast_if_small(again.select("TRANSACTION_ID"), FEW_IDS), "TRANSACTION_ID", "left_anti")
+    once_per_year = {r.Y: r["count"] for r in once.groupBy("Y").count().collect()}
+    base, reports = f"{root}/base", KeyedTable(spark, f"{root}/report", _last_report)
     done = {r.FOLDED_YEAR for r in _read_reports(reports).collect()}
-    for year in sorted(r.Y for r in changes.select("Y").distinct().collect()):
+    for year, count, rows in sorted(map(tuple, sets.collect())):
         if year in done:
             continue
-        folded = changes.where(F.col("Y") == year)
-        report = folded.agg(F.count_distinct("M").alias("CHANGE_SETS"), F.count(F.lit(1)).alias("CHANGE_ROWS"),
-                            F.count_distinct("TRANSACTION_ID").alias("_ids")).first()
-        earlier = changes.where(F.col("Y") < year).select("TRANSACTION_ID").distinct()
-        replaced = folded.select("TRANSACTION_ID").distinct().join(earlier, "TRANSACTION_ID", "left_semi").count()
-        now = base.upsert(folded.select(*columns)).agg(F.count(F.lit(1)).alias("n"), F.sum(cents("TRANSACTION_VALUE")).alias("c")).first()
-        row = (year, report.CHANGE_SETS, report.CHANGE_ROWS, report["_ids"] - replaced, replaced, now.n, None if now.c is None else now.c / 100)
+        merge = landings.where(year_of == year).select("TRANSACTION_ID")
+        now = _fold(spark, base, year, changes.where(year_of == year), broadcast_if_small(merge, FEW_IDS)) \
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(cents("TRANSACTION_VALUE")).alias("c")).first()
+        known = replaced.get(year, 0)
+        added = once_per_year.get(year, 0) + again_per_year.get(year, 0) - known
+        row = (year, count, rows, added, known, now.n, None if now.c is None else now.c / 100)
         reports.upsert(spark.createDataFrame([row], FOLD_REPORT))
     return _read_reports(reports)
 
 
+def _fold(spark: SparkSession, base: str, year: int, changes: DataFrame, merge: DataFrame) -> DataFrame:
+    """The base after ``year``, stored as the version of that number.
+
+    Only ids in ``merge`` have several versions among the changes and the
+    earlier base. A version that a stopped run completed stays as it is.
+    """
+    versions = committed_versions(spark, base)
+    if year not in versions:
+        columns = [f.name for f in schemas.CLEAN_TRANSACTION.fields]
+        rows = changes.select(*columns)
+        if earlier := [v for v in versions if v < year]:
+            rows = spark.read.parquet(version_path(base, earlier[-1])).select(*columns).union(rows)
+        merged = upserts.latest_transactions(rows.join(merge, "TRANSACTION_ID", "left_semi").select(*columns))
+        rows.join(merge, "TRANSACTION_ID", "left_anti").select(*columns).union(merged).write.mode("overwrite").parquet(version_path(base, year))
+    return spark.read.parquet(version_path(base, year))
+
+
 def _last_report(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["FOLDED_YEAR"])
 

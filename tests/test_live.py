@@ -36,3 +36,17 @@ def test_compaction_folds_every_year_once(spark, small_dir, tmp_path):
     want = upserts.latest_transactions(tx)
     assert base.exceptAll(want.select(*base.columns)).isEmpty() and base.count() == want.count()
     assert sorted(live.transaction_compaction(spark, small_dir, root).collect()) == report
+
+
+def test_compaction_merges_only_ids_that_landed_again(spark, tmp_path, monkeypatch):
+    # Made-up transactions: 1 to 99 land once in 2020, 100 to 199 once in 2021, and 5 lands again then.
+    rows = spark.range(1, 200).selectExpr("id", "id >= 100 AS late").union(spark.range(5, 6).selectExpr("id", "true"))
+    rows.selectExpr(
+        "id AS TRANSACTION_ID", "2020L AS YEAR", "1L AS MONTH", "2L AS DAY", "'c' AS CREDIT_CARD_NO", "1L AS CUST_SSN", "1L AS BRANCH_CODE",
+        "'Gas' AS TRANSACTION_TYPE", "1.5D AS TRANSACTION_VALUE", "IF(late, TIMESTAMP'2021-03-01', TIMESTAMP'2020-03-01') AS RECEIVED_AT",
+    ).write.parquet(str(tmp_path / "card_transactions.parquet"))
+    merged, latest = [], upserts.latest_transactions
+    monkeypatch.setattr(upserts, "latest_transactions", lambda df: merged.append(df.count()) or latest(df))
+    report = sorted(map(tuple, live.transaction_compaction(spark, str(tmp_path), str(tmp_path / "c")).collect()))
+    assert report == [(2020, 1, 99, 99, 0, 99, 148.5), (2021, 1, 101, 100, 1, 199, 298.5)]
+    assert merged == [1, 2]
