@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions import cents, from_cents, key_date
-from cardflow.operators.upserts import latest_transactions
+from cardflow.operators.upserts import TRANSACTION_ORDER, latest_transactions
 from cardflow.operators.windows import ID_BLOCK_BITS
 
 
@@ -28,11 +28,13 @@ def card_testing_alerts(tx: DataFrame, small: float = 20.0, large: float = 100.0
         raise ValueError("large must be above small")
     day, block = ["CUST_CC_NO", "_day"], ["CUST_CC_NO", "_day", "_block"]
     is_small = F.col("TRANSACTION_VALUE") <= small
-    rows = latest_transactions(tx).select(
-        "TRANSACTION_ID", "CUST_CC_NO", "TIMEID", "TRANSACTION_VALUE", F.unix_date(key_date("TIMEID")).alias("_day"),
-        F.shiftright("TRANSACTION_ID", ID_BLOCK_BITS).alias("_block"), is_small.alias("_small"),
-        F.when(is_small, cents("TRANSACTION_VALUE")).otherwise(0).alias("_cents")) \
-        .where(F.col("CUST_CC_NO").isNotNull() & F.col("_day").isNotNull() & (F.col("TRANSACTION_VALUE") > 0) & ~F.isnan("TRANSACTION_VALUE"))
+    # Of what decides between versions, the columns used here come first. All that follows derives from
+    # four narrow columns, dealt by block once for both the blocks' totals and the purchases themselves.
+    rows = latest_transactions(tx.select("TRANSACTION_ID", *TRANSACTION_ORDER)).select(
+        "TRANSACTION_ID", "CUST_CC_NO", "TRANSACTION_VALUE", F.unix_date(key_date("TIMEID")).alias("_day"),
+        F.shiftright("TRANSACTION_ID", ID_BLOCK_BITS).alias("_block")) \
+        .where(F.col("CUST_CC_NO").isNotNull() & F.col("_day").isNotNull() & (F.col("TRANSACTION_VALUE") > 0) & ~F.isnan("TRANSACTION_VALUE")) \
+        .repartition(*block).withColumns({"_small": is_small, "_cents": F.when(is_small, cents("TRANSACTION_VALUE")).otherwise(0)})
 
     # A place on the card is the number of small purchases up to it and their sum; both only grow.
     so_far = Window.partitionBy(*block).orderBy("TRANSACTION_ID").rowsBetween(Window.unboundedPreceding, 0)
@@ -57,10 +59,11 @@ def card_testing_alerts(tx: DataFrame, small: float = 20.0, large: float = 100.0
         .withColumn("_to", _moved("start", "_at"))
     first_day = F.array_max(F.filter("small_days", lambda d: d["n"] <= F.col("_from.n")))["_day"]
     count = F.col("_to.n") - F.col("_from.n")
+    as_key = lambda day: F.date_format(F.date_from_unix_date(day), "yyyyMMdd")
     return found.where(count >= max(min_small, 1)).select(
-        "TRANSACTION_ID", "CUST_CC_NO", "TIMEID", "TRANSACTION_VALUE", count.alias("SMALL_COUNT"),
+        "TRANSACTION_ID", "CUST_CC_NO", as_key("_day").alias("TIMEID"), "TRANSACTION_VALUE", count.alias("SMALL_COUNT"),
         from_cents(F.col("_to.c") - F.col("_from.c")).alias("SMALL_TOTAL"),
-        F.date_format(F.date_from_unix_date(first_day), "yyyyMMdd").alias("FIRST_SMALL_TIMEID"))
+        as_key(first_day).alias("FIRST_SMALL_TIMEID"))
 
 
 def _moved(start: str, place: str) -> F.Column:

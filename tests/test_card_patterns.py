@@ -101,3 +101,8 @@ def test_overlap_of_months_is_close(spark, small_dir):
         a, b = months[r.PERIOD_A], months[r.PERIOD_B]
         assert 0 <= r.APPROX_BOTH <= r.APPROX_EITHER
         assert abs(r.APPROX_BOTH - len(a & b)) <= 0.05 * len(a | b) and abs(r.APPROX_EITHER - len(a | b)) <= 0.05 * len(a | b)
+
+
+def test_alerts_shuffle_no_column_they_do_not_need(spark, small_dir):
+    plan = alerts.card_testing_alerts(CardInputs(spark, small_dir).transactions)._jdf.queryExecution().executedPlan().toString()
+    assert "CUST_CC_NO" in plan and "TRANSACTION_TYPE" not in plan and "CUST_SSN" not in plan
