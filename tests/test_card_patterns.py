@@ -106,3 +106,11 @@ def test_overlap_of_months_is_close(spark, small_dir):
 def test_alerts_shuffle_no_column_they_do_not_need(spark, small_dir):
     plan = alerts.card_testing_alerts(CardInputs(spark, small_dir).transactions)._jdf.queryExecution().executedPlan().toString()
     assert "CUST_CC_NO" in plan and "TRANSACTION_TYPE" not in plan and "CUST_SSN" not in plan
+
+
+def test_branch_sets_are_counted_in_small_packs(spark, small_dir, monkeypatch):
+    tx = CardInputs(spark, small_dir).transactions.withColumn("BRANCH_CODE", F.col("BRANCH_CODE") % 9)
+    want = sorted(map(tuple, baskets.branches_used_together(tx, 30).collect()))
+    monkeypatch.setattr(baskets, "SETS_AT_ONCE", 2)
+    monkeypatch.setattr(baskets, "PACKS_HELD", 1)
+    assert want and sorted(map(tuple, baskets.branches_used_together(tx, 30).collect())) == want
