@@ -176,3 +176,18 @@ def test_loan_model_stores_its_accuracy(spark, tmp_path):
     scored = loads.loan_approval_model(spark, str(data_root() / "sf0.01"), path)
     assert scored.columns == ["Application_ID", "P_APPROVED", "PREDICTED_STATUS"]
     assert spark.read.parquet(f"{path}/accuracy").first().ACCURACY >= 0.85
+
+
+def test_tasks_stay_small_whatever_the_session_allows(spark, small_dir):
+    from cardflow.session import TASK_BYTES, prepare
+    keys = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        for given, kept in (("1g", str(TASK_BYTES)), ("1m", "1m")):
+            for k in keys:
+                spark.conf.set(k, given)
+            prepare(spark, f"{small_dir}/card_transactions.parquet")
+            assert [spark.conf.get(k) for k in keys] == [kept, kept]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
