@@ -68,8 +68,8 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the documents that repeats, or nearly repeats, an earlier line."""
-    return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))
+    """Every line of the documents with its class of equal lines, its number of links to others and its earliest match."""
+    return line_dedup.linked_lines(read_table(spark, data_dir, "documents"))
 
 
 def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,3 +65,14 @@ def test_odd_documents(spark):
     texts = {r.doc_id: r.text for r in kept.collect()}
     assert (texts[1], texts[2], texts[3], texts[None], texts[5]) == ("the  end\n\n ", "", None, "line of the", "Été " * 3)
     assert line_dedup.repeated_lines(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("at_once", [1 << 19, 64])
+def test_every_link_between_different_lines_is_counted(spark, monkeypatch, at_once):
+    monkeypatch.setattr(line_dedup, "AT_ONCE", at_once)
+    docs = made_up_documents(np.random.default_rng(5), 60) + [(100 + i, f"a b c d e f g h i {i % 40}") for i in range(80)]
+    lines = {(d, i): frozenset(line.split()) for d, text in docs for i, line in enumerate(text.split("\n"))}
+    links = {a: sum(a != b and len(a & b) / len(a | b) >= 0.8 for b in set(lines.values())) for a in set(lines.values())}
+    want = {place: (min(p for p, other in lines.items() if other == words), links[words]) for place, words in lines.items()}
+    got = line_dedup.linked_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.line): ((r.class_doc_id, r.class_line), r.links) for r in got} == want and len(got) == len(want)
