@@ -42,7 +42,9 @@ from cardflow.operators.cleaning import (
     raw_years_superset,
 )
 from cardflow.plans.inputs import CardInputs
+from cardflow.session import TASK_BYTES, prepare
 from cardflow.sources import feeds, http
+from cardflow.sources.tables import table_path
 
 FLEET_CARD = "9300000000000001"
 FLEET_SSN = 150000000
@@ -337,6 +339,8 @@ def shared_card_holders(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and distinct values of every raw column."""
     i = CardInputs(spark, data_dir)
+    # Every value becomes a row of its own, so a task that keeps them apart needs many times the bytes it reads.
+    prepare(spark, table_path(data_dir, "card_transactions"), TASK_BYTES // 4)
     names = ["card_customers", "bank_branches", "card_transactions", "customer_edits", "loan_applications"]
     return quality.data_quality_profile({n: i.raw(n) for n in names})
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cardflow.plans import queries as q
 from cardflow.plans.inputs import CardInputs
+from cardflow.session import TASK_BYTES
 
 TABLES = ["card_customers", "bank_branches", "card_transactions", "customer_edits", "loan_applications"]
 
@@ -58,3 +59,17 @@ def test_broadcast_only_below_the_size_limit(spark):
     assert "broadcast" in hint.lower()
     no_hint = joined_big._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=broadcast" not in no_hint.lower()
+
+
+def test_profile_deals_its_values_into_small_tasks(spark, odd_dir):
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"]
+    before = {key: spark.conf.get(key) for key in keys}
+    try:
+        spark.conf.set(keys[1], str(TASK_BYTES))
+        spark.conf.set(keys[2], str(TASK_BYTES))
+        q.data_quality_profile(spark, odd_dir)
+        assert all(int(spark.conf.get(key)) <= TASK_BYTES // 4 for key in keys[1:3])
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
