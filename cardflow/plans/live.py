@@ -22,6 +22,7 @@ REPORT_KEYS = {
     "branch": "CAST(BRANCH_CODE AS STRING)",
     "customer": "CAST(CUST_SSN AS STRING)",
 }
+REPORTED = ["TIMEID", "TRANSACTION_TYPE", "BRANCH_CODE", "CUST_SSN", "TRANSACTION_VALUE"]
 
 # Up to this many transaction ids are sent to every executor rather than shuffling the table to them.
 FEW_IDS = 4_000_000
@@ -120,7 +121,7 @@ def refresh_reports(spark: SparkSession, raw_stream: DataFrame, root: str) -> Da
     def sink(batch: DataFrame, batch_id: int) -> None:
         _report_differences(batch).write.mode("overwrite").parquet(batch_path(f"{root}/differences", batch_id))
 
-    run_stream(version_changes(cleaning.clean_transactions(raw_stream)), sink, f"{root}/_checkpoint")
+    run_stream(version_changes(cleaning.clean_transactions(raw_stream), REPORTED), sink, f"{root}/_checkpoint")
     totals = read_batches(spark, f"{root}/differences", "REPORT string, GROUP_KEY string, n long, c long, v long") \
         .groupBy("REPORT", "GROUP_KEY").agg(*[F.sum(c).alias(c) for c in "ncv"]).where("n > 0")
     return totals.select("REPORT", "GROUP_KEY", F.col("n").alias("TRANSACTION_COUNT"),

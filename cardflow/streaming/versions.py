@@ -2,58 +2,85 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cardflow import schemas
 from cardflow.operators.upserts import TRANSACTION_ORDER
 
-#: Transaction ids that share one state value. Ids rise with arrival, so a batch touches few values.
-BLOCK_BITS = 8
+#: Transaction ids that share one state value: 2 to this power. Ids rise with arrival, so a batch touches few values.
+BLOCK_BITS = 12
 ID = "TRANSACTION_ID"
+#: pandas holds NaN and null alike, so this column tells a value that is NaN, greater than all numbers, from none.
+NOT_A_NUMBER = "VALUE_IS_NAN"
 #: What decides between versions of a transaction, greatest first.
 ORDER = [*TRANSACTION_ORDER, *[f.name for f in schemas.CLEAN_TRANSACTION if f.name not in (ID, *TRANSACTION_ORDER)]]
-#: A stored version. The arrival is a number of microseconds, as instants come back from the state without their zone.
-VERSION = ", ".join(f"{c}: {'bigint' if c == 'RECEIVED_AT' else schemas.CLEAN_TRANSACTION[c].dataType.simpleString()}" for c in [ID, *ORDER])
-
-
-def _rank(version: tuple) -> tuple:
-    """Sort key of a version without its id: null lowest, NaN above all numbers."""
-    return tuple((v is not None, isinstance(v, float) and math.isnan(v), v) for v in version)
-
-
-class CurrentVersions(StatefulProcessor):
-    """For each block of ids, emits the versions that a batch makes current (SIGN 1) and those they replace (-1)."""
-
-    def init(self, handle) -> None:
-        self.stored = handle.getValueState("versions", f"versions array<struct<{VERSION}>>")
-
-    def handleInputRows(self, key, rows, timers) -> Iterator[Row]:
-        current = {v[0]: tuple(v)[1:] for v in (self.stored.get()[0] if self.stored.exists() else [])}
-        replaced = {}
-        for row in rows:
-            number, version = row[ID], tuple(row[c] for c in ORDER)
-            old = current.get(number)
-            if old is None or _rank(version) > _rank(old):
-                replaced.setdefault(number, old)
-                current[number] = version
-        if replaced:
-            self.stored.update(([(number, *version) for number, version in current.items()],))
-        for number, old in replaced.items():
-            for sign, version in ((1, current[number]), (-1, old)):
-                if version is not None:
-                    yield Row(SIGN=sign, **{ID: number}, **dict(zip(ORDER, version)))
-
-    def close(self) -> None:
-        pass
-
-
-def version_changes(tx: DataFrame) -> DataFrame:
-    """A stream of clean transactions as the changes it makes to the current ones, each row with its SIGN."""
-    keyed = tx.where(F.col(ID).isNotNull()).withColumns({"RECEIVED_AT": F.unix_micros("RECEIVED_AT"), "_block": F.shiftright(ID, BLOCK_BITS)})
-    changes = keyed.groupBy("_block").transformWithState(CurrentVersions(), f"SIGN: int, {VERSION}", "Append", "None")
-    return changes.withColumn("RECEIVED_AT", F.timestamp_micros("RECEIVED_AT"))
+ORDER.insert(ORDER.index("TRANSACTION_VALUE"), NOT_A_NUMBER)
+
+
+def _packed(versions: pd.DataFrame) -> bytes:
+    table, out = pa.Table.from_pandas(versions, preserve_index=False, nthreads=1), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)) as writer:
+        writer.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def _unpacked(stored: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(stored).read_all().to_pandas(use_threads=False)
+
+
+def _latest(versions: pd.DataFrame) -> pd.DataFrame:
+    """The greatest version of every id, null lowest; of equal ones the first. Only ids that repeat are compared."""
+    repeated = versions[ID].duplicated(keep=False)
+    if not repeated.any():
+        return versions
+    best, beaten = {}, []
+    again = versions.loc[repeated, [ID, *ORDER]]
+    for at, number, *version in zip(again.index, *[again[c].tolist() for c in again]):
+        rank = [(False, None) if v is None or v != v else (True, v) for v in version]
+        if number not in best or rank > best[number][0]:
+            beaten += [best[number][1]] if number in best else []
+            best[number] = rank, at
+        else:
+            beaten.append(at)
+    return versions.drop(index=beaten)
+
+
+def _changes(batch: pd.DataFrame, state: GroupState) -> Iterator[tuple[int, pd.DataFrame]]:
+    """For a block of ids, the versions that a batch makes current, with 1, and those they replace, with -1."""
+    landed = _latest(batch)
+    if not state.exists:
+        state.update((_packed(landed),))
+        yield 1, landed
+        return
+    stored = _unpacked(state.get[0])
+    current = _latest(pd.concat([stored, landed], ignore_index=True))
+    added = current[current.index >= len(stored)]
+    if len(added):
+        state.update((_packed(current),))
+        yield 1, added
+        yield -1, stored[stored[ID].isin(added[ID])]
+
+
+def version_changes(tx: DataFrame, columns: list[str]) -> DataFrame:
+    """A stream of clean transactions as the changes it makes to the current ones.
+
+    Returns ``columns`` of the versions that become current, with SIGN 1, and
+    of those they replace, with SIGN -1. A value that is NaN comes back as null.
+    """
+    def signed(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # Batch by batch, so that an id with very many versions needs little memory.
+        landed = reduce(lambda best, more: _latest(pd.concat([best, more], ignore_index=True)), batches)
+        for sign, versions in _changes(landed[[ID, *ORDER]], state):
+            yield versions[columns].assign(SIGN=sign)
+
+    keyed = tx.where(F.col(ID).isNotNull()).withColumns({
+        "RECEIVED_AT": F.unix_micros("RECEIVED_AT"), NOT_A_NUMBER: F.isnan("TRANSACTION_VALUE"), "_block": F.shiftright(ID, BLOCK_BITS)})
+    returned = ", ".join([f"{c} {keyed.schema[c].dataType.simpleString()}" for c in columns] + ["SIGN int"])
+    return keyed.groupBy("_block").applyInPandasWithState(signed, returned, "versions binary", "append", GroupStateTimeout.NoTimeout)
