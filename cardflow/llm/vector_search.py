@@ -3,10 +3,12 @@
 Cut a vector into segments and keep each segment's mean m and deviation s.
 For two vectors the squared distance is at least the sum over segments of
 length * ((m1 - m2)^2 + (s1 - s2)^2). As the norms are known, that lower
-bound of the distance is an upper bound of the inner product. A query checks
-all vectors with one segment, the survivors with four, then sixteen, and
-computes exact products only for what is left. After every level the most
-promising survivors are scored, which raises the product to beat.
+bound of the distance is an upper bound of the inner product. Similar queries
+are searched together: the exact products with a few vectors give each query a
+product to beat; one segment, then four, then sixteen drop the vectors that can
+beat it for none of them; exact products decide among what is left. Every step
+is a product of matrices, so a pair of vectors costs little even if the bounds
+drop nothing.
 
 Queries and vectors are dealt into blocks, and every pair of blocks is one
 bounded task; the best of each task are merged per query.
@@ -26,6 +28,8 @@ from cardflow.llm.tables import stored
 #: Segments per vector, coarse to fine.
 LEVELS = (1, 4, 16)
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 4096
+#: Queries searched together, and one in how many vectors sets the product to beat.
+TOGETHER, SEED_STEP = 256, 16
 #: Below this size sums of products of whole numbers are exact in double precision.
 EXACT = float(1 << 53)
 
@@ -36,37 +40,46 @@ def segment_features(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack([np.column_stack([p.mean(axis=1), p.std(axis=1)]) * math.sqrt(p.shape[1]) for p in parts])
 
 
-def inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Exact inner products of whole-number vectors, held within the range of a long."""
-    if len(vectors) and np.abs(vectors).max() * np.abs(query).sum() >= EXACT:
-        whole = [sum(int(a) * int(b) for a, b in zip(v, query)) for v in vectors]
-        return np.array([min(max(w, -(1 << 63)), (1 << 63) - 1) for w in whole], np.int64)
-    return (vectors @ query).astype(np.int64)
+def inner_products(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole-number vectors (rows) and queries (columns), held within the range of a long."""
+    with np.errstate(all="ignore"):
+        products = (vectors @ queries.T).astype(np.int64)
+        large = ~(np.abs(vectors).max(axis=1)[:, None] < EXACT / np.maximum(np.abs(queries).sum(axis=1), 1))
+    for v, q in np.argwhere(large):
+        whole = sum(int(a) * int(b) for a, b in zip(vectors[v], queries[q]))
+        products[v, q] = min(max(whole, -(1 << 63)), (1 << 63) - 1)
+    return products
 
 
 class SegmentIndex:
-    """A block of vectors, ordered by id, with their statistics at every level."""
+    """A block of vectors with their statistics at every level."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order]
-        self.levels = [segment_features(self.vectors, n) for n in LEVELS]
-
-    def search(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best vectors other than ``own_id``, ties to the smaller id."""
-        alive = np.flatnonzero(self.ids != own_id)
-        slack = 1e-9 * (1 + np.linalg.norm(query)) * (1 + np.sqrt((self.levels[0] ** 2).sum(axis=1)))
-        for features, segments in zip(self.levels, LEVELS):
-            bound = features[alive] @ segment_features(query[None], segments)[0]
-            if len(alive) > k:
-                best = alive[np.argpartition(-bound, k - 1)[:k]]
-                alive = alive[bound + slack[alive] >= inner_products(self.vectors[best], query).min()]
-        scores = inner_products(self.vectors[alive], query)
-        if len(alive) > k:
-            least = np.partition(scores, -k)[-k]
-            alive, scores = alive[scores >= least], scores[scores >= least]
-        first = np.lexsort((self.ids[alive], -scores))[:k]
-        return self.ids[alive[first]], scores[first]
+        self.ids, self.vectors = ids, vectors
+        self.levels = [segment_features(vectors, n) for n in LEVELS]
+
+    def search(self, own_ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
+        """For every query the ``k`` best vectors other than its own, ties to the smaller id."""
+        alike = np.argsort((queries @ queries[:SEED_STEP].T).argmax(axis=1), kind="stable")
+        groups = [alike[i:i + TOGETHER] for i in range(0, len(alike), TOGETHER)]
+        return pd.concat([self._search_together(own_ids[g], queries[g], k) for g in groups], ignore_index=True)
+
+    def _search_together(self, own_ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
+        alive, to_beat = np.arange(len(self.ids)), np.full(len(queries), -(1 << 63))
+        seeds = alive[::max(1, min(SEED_STEP, len(alive) // (k + 1)))]
+        if len(seeds) > k:
+            products = inner_products(self.vectors[seeds], queries)
+            products[self.ids[seeds][:, None] == own_ids] = -(1 << 63)
+            to_beat = np.partition(products, -k, axis=0)[-k]
+            least = np.where(to_beat == -(1 << 63), -np.inf, to_beat)  # products below a long count as its least
+            slack = 1e-9 * (1 + np.linalg.norm(queries, axis=1).max()) * (1 + np.linalg.norm(self.vectors, axis=1))
+            for features, segments in zip(self.levels, LEVELS):
+                bound = features[alive] @ segment_features(queries, segments).T
+                alive = alive[~(bound + slack[alive, None] < least).all(axis=1)]
+        products = inner_products(self.vectors[alive], queries)
+        at, query = np.nonzero((products >= to_beat) & (self.ids[alive][:, None] != own_ids))
+        found = pd.DataFrame({"query_id": own_ids[query], "vec_id": self.ids[alive[at]], "score": products[at, query]})
+        return found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
 
 
 def top_k(vectors: DataFrame, k: int = 20, query_step: int = 20, scale: float = 64.0) -> DataFrame:
@@ -98,9 +111,7 @@ def top_k(vectors: DataFrame, k: int = 20, query_step: int = 20, scale: float =
         if asked.empty or held.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         index = SegmentIndex(held["vec_id"].to_numpy(), np.floor(scale * np.stack(held["embedding"])))
-        found = [index.search(i, q, k) for i, q in zip(asked["vec_id"], np.floor(scale * np.stack(asked["embedding"])))]
-        return pd.DataFrame({"query_id": np.repeat(asked["vec_id"].to_numpy(), [len(i) for i, _ in found]),
-                             "vec_id": np.concatenate([i for i, _ in found]), "score": np.concatenate([s for _, s in found])})
+        return index.search(asked["vec_id"].to_numpy(), np.floor(scale * np.stack(asked["embedding"])), k)
 
     cell = ["query_block", "vector_block", "length"]
     best = dealt(queries, query_blocks, vector_blocks, "query_block", "vector_block").groupBy(*cell).cogroup(

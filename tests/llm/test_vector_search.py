@@ -36,3 +36,20 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     got = sorted((r.query_id, r.rank, r.vec_id, r.score) for r in vector_search.top_k(frame, k=7).collect())
     assert got == brute_force(rows + extra, 7)
     assert vector_search.top_k(frame.limit(0)).count() == 0
+
+
+def test_many_queries_share_few_products(monkeypatch):
+    calls, products = [], vector_search.inner_products
+    monkeypatch.setattr(vector_search, "inner_products", lambda v, q: calls.append(len(q)) or products(v, q))
+    vectors = np.floor(np.random.default_rng(7).normal(size=(600, 16)) * 64)
+    found = vector_search.SegmentIndex(np.arange(600), vectors).search(np.arange(600), vectors, 5)
+    assert len(calls) <= 2 * math.ceil(600 / vector_search.TOGETHER)
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert found.groupby("query_id")["score"].apply(list).tolist() == np.sort(scores)[:, :-6:-1].tolist()
+
+
+def test_products_beyond_a_long_are_held_at_its_ends_and_ranked():
+    vectors = np.array([[1e15], [-1e15], [3.0], [2.0]])
+    found = vector_search.SegmentIndex(np.arange(4), vectors).search(np.arange(1), vectors[:1], 3)
+    assert found[["vec_id", "score"]].values.tolist() == [[2, 3 * 10**15], [3, 2 * 10**15], [1, -(1 << 63)]]
