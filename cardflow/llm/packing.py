@@ -16,19 +16,22 @@ from __future__ import annotations
 import base64
 import os
 import re
+import string
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.llm.related import with_place
-from cardflow.llm.tables import stored
+from cardflow.llm.tables import WHITE_SPACE, stored
 
 WINDOW, END_ID = 1024, 0
 #: Distinct terms of all documents in a shard, on average: about 4,000 documents.
@@ -37,12 +40,26 @@ SHARD_TERMS = 3 << 18
 K1, B = 1.2, 0.75
 #: Terms in more than this share of a shard's texts are scored by matrix products, for so many seeds at once.
 DENSE, AHEAD = 0.04, 32
+#: Neighbours that are put in order first; the others follow only if these do not fill a window.
+NEAREST = 32
 #: How the vocabulary's byte-level BPE splits a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: White space of this length is beyond the fast tokenizer.
 LONG = 50_000
 LONG_SPACE = re.compile(r"\s{%d}" % LONG)
 
+BLANK, LETTERS = set(WHITE_SPACE.encode()), set(string.ascii_letters.encode())
+#: Last bytes of white space beyond ASCII.
+WIDE_BLANK = {char.encode()[-1] for char in map(chr, range(128, 0x3001)) if char.isspace()}
+#: SPLIT always parts a byte from the next one if ENDS of the first and STARTS of the second share a bit:
+#: 1 for anything but white space before white space, 2 for a letter before anything but a letter.
+ENDS = np.array([(b not in BLANK | WIDE_BLANK) + 2 * (b in LETTERS) for b in range(256)], np.uint8)
+STARTS = np.array([(b in BLANK) + 2 * (b < 128 and b not in LETTERS) for b in range(256)], np.uint8)
+#: Stands between words that are encoded together. SPLIT keeps it apart from a word with at most one leading white space.
+BREAK = "\v"
+#: Characters of texts whose words are told apart at once.
+AT_ONCE = 3 << 24
+
 
 @lru_cache(2)
 def _tokenizers(folder: str, name: str) -> tuple[tiktoken.Encoding, tokenizers.Tokenizer]:
@@ -58,6 +75,10 @@ def _named_tokens(folder: str, name: str) -> list[str]:
     return [token.content for token in _tokenizers(folder, name)[1].get_added_tokens_decoder().values()]
 
 
+def _beyond_fast(text: str, folder: str, name: str) -> bool:
+    return any(token in text for token in _named_tokens(folder, name)) or len(text) >= LONG and bool(LONG_SPACE.search(text))
+
+
 def token_ids(text: str | None, folder: str, name: str = "byte_bpe_50k") -> np.ndarray:
     """Ids of the whole text, then the end id. Both libraries give the same ids; one is four times as fast.
 
@@ -65,11 +86,62 @@ def token_ids(text: str | None, folder: str, name: str = "byte_bpe_50k") -> np.n
     """
     fast, plain = _tokenizers(folder, name)
     text = text or ""
-    slow = any(token in text for token in _named_tokens(folder, name)) or len(text) >= LONG and LONG_SPACE.search(text)
-    ids = plain.encode(text, add_special_tokens=False).ids if slow else fast.encode_ordinary(text)
+    ids = plain.encode(text, add_special_tokens=False).ids if _beyond_fast(text, folder, name) else fast.encode_ordinary(text)
     return np.array([*ids, END_ID], "<u4")
 
 
+def _word_ids(words: pa.Array, fast: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of all words in one array, and where each word's ids begin and how many they are."""
+    size = pc.binary_length(words)
+    indented = pc.greater(pc.subtract(size, pc.binary_length(pc.utf8_ltrim_whitespace(words))), 1)
+    trailing = pc.less(pc.binary_length(pc.utf8_rtrim_whitespace(words)), size)
+    alone = pc.or_(pc.or_(indented, trailing), pc.match_substring(words, BREAK))
+    others = words.filter(pc.invert(alone))
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(others)], others), pa.scalar(BREAK, words.type))[0].as_py() + BREAK
+    together = fast.encode_to_numpy(joined, disallowed_special=())
+    single = [fast.encode_ordinary(word) for word in words.filter(alone).to_pylist()]
+
+    alone = alone.to_numpy(zero_copy_only=False)
+    begins, counts = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+    if len(others):
+        ends = np.flatnonzero(together == fast.encode_single_token(BREAK))
+        counts[~alone] = np.diff(ends, prepend=-1) - 1
+        begins[~alone] = ends - counts[~alone]
+    counts[alone] = [len(ids) for ids in single]
+    begins[alone] = len(together) + np.cumsum(counts[alone]) - counts[alone]
+    return np.concatenate([together, *[np.array(ids, np.uint32) for ids in single]]), begins, counts
+
+
+def _words(text: str) -> pa.Array:
+    """The text cut where SPLIT parts it whatever follows, so the words' ids side by side are the text's."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    cuts = np.flatnonzero(ENDS[data[:-1]] & STARTS[data[1:]]) + 1
+    offsets = np.concatenate([[0], cuts, [len(data)] if len(data) else []]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+
+
+def all_token_ids(texts: list[str | None], folder: str, name: str = "byte_bpe_50k") -> Iterator[np.ndarray]:
+    """``token_ids`` of each text. A word is encoded once, however often the texts repeat it."""
+    texts = [text or "" for text in texts]
+    if len(texts) > 1 and sum(map(len, texts)) > AT_ONCE:
+        yield from all_token_ids(texts[:len(texts) // 2], folder, name)
+        yield from all_token_ids(texts[len(texts) // 2:], folder, name)
+        return
+    slow = [_beyond_fast(text, folder, name) for text in texts]
+    parts = [_words("" if other else text) for text, other in zip(texts, slow)]
+    ends = np.cumsum([len(part) for part in parts], dtype=np.int64)
+    words = pa.chunked_array(parts, pa.string()).dictionary_encode().combine_chunks()
+    del parts
+    ids, begins, counts = _word_ids(words.dictionary, _tokenizers(folder, name)[0])
+    for text, other, held in zip(texts, slow, np.split(words.indices.to_numpy(), ends[:-1])):
+        if other:
+            yield token_ids(text, folder, name)
+            continue
+        sizes = counts[held]
+        places = np.repeat(begins[held] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        yield np.append(ids[places], END_ID).astype("<u4")
+
+
 def checksum(ids: np.ndarray) -> int:
     """CRC-32 of ids as little-endian unsigned 32-bit numbers."""
     return zlib.crc32(ids.astype("<u4").tobytes())
@@ -104,14 +176,26 @@ class Bm25Index:
         self.matrix[(np.cumsum(frequent) - 1)[slots[dense]], self.texts[dense]] = self.weights[dense]
         rare, owners = slots[~dense], self.texts[~dense]
         self.terms_of = np.split(rare[np.argsort(owners, kind="stable")], np.cumsum(np.bincount(owners, minlength=self.count))[:-1])
+        self.columns = np.arange(self.count)
         self.ahead: dict[int, np.ndarray] = {}
 
+    def drop_used(self, unused: np.ndarray) -> None:
+        """Leave texts that are used for good out of later products, once they are a quarter of the matrix."""
+        kept = unused[self.columns]
+        if kept.sum() < 0.75 * len(kept):
+            self.matrix, self.columns = self.matrix[:, kept], self.columns[kept]
+
     def look_ahead(self, texts: np.ndarray) -> None:
         """Score the frequent terms of texts that are soon asked for."""
-        self.ahead = dict(zip(texts.tolist(), (self.matrix[:, texts] > 0).T.astype(float) @ self.matrix))
+        scores = np.zeros((len(texts), self.count))
+        scores[:, self.columns] = (self.matrix[:, np.searchsorted(self.columns, texts)] > 0).T.astype(float) @ self.matrix
+        self.ahead = dict(zip(texts.tolist(), scores))
+
+    def neighbours(self, text: int, unused: np.ndarray, most: int | None = None) -> np.ndarray:
+        """Unused texts that share a term with ``text``, best first, ties to the earlier text.
 
-    def neighbours(self, text: int, unused: np.ndarray) -> np.ndarray:
-        """Unused texts that share a term with ``text``, best first, ties to the earlier text."""
+        With ``most``, only so many of the best and those that tie with the last of them.
+        """
         if int(text) not in self.ahead:
             self.look_ahead(np.array([text]))
         terms = self.terms_of[text]
@@ -119,6 +203,8 @@ class Bm25Index:
         rows = np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         scores = (np.bincount(self.texts[rows], self.weights[rows], self.count) + self.ahead[int(text)]) * unused
         found = np.flatnonzero(scores)
+        if most and len(found) > most:
+            found = found[scores[found] >= np.partition(scores[found], -most)[-most]]
         return found[np.argsort(-scores[found], kind="stable")]
 
 
@@ -147,10 +233,11 @@ def fill_windows(texts: list[np.ndarray], window: int = WINDOW, index: Bm25Index
             begun[text], left[text], used = begun[text] + length, left[text] - length, used + length
 
         if int(seed) not in index.ahead:
+            index.drop_used(left > 0)
             index.look_ahead(seeds[at:][left[seeds[at:]] > 0][:AHEAD])
         take(seed)
-        if used < window:
-            for text in index.neighbours(seed, left > 0):
+        for most in (NEAREST, None):
+            for text in index.neighbours(seed, left > 0, most) if used < window else ():
                 take(text)
                 if used == window:
                     break
@@ -177,8 +264,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW
     def cut(batches):
         for batch in batches:
             rows, ids_of, terms, times = [], [], [], []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = token_ids(text.as_py(), folder)
+            for doc, ids in zip(batch["doc_id"].to_pylist(), all_token_ids(batch["text"].to_pylist(), folder)):
                 for start in range(0, len(ids), window):
                     piece = ids[start:start + window]
                     rows.append((doc, start, len(piece), checksum(piece), len(ids)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import tokenizers
@@ -11,9 +12,13 @@ import tokenizers
 from cardflow.llm import packing
 
 
+@lru_cache
+def plain_tokenizer():
+    return tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def plain_ids(text):
-    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+    return [*plain_tokenizer().encode(text or "", add_special_tokens=False).ids, 0]
 
 
 def check_round_trip(docs, packed):
@@ -49,6 +54,36 @@ def test_round_trip_with_odd_texts(spark):
     assert packing.pack(frame.limit(0)).count() == 0
 
 
+def test_ids_of_many_texts_are_those_of_each():
+    rng = np.random.default_rng(7)
+    # Made-up texts of whatever is hard to cut into words.
+    parts = ["a", "B", "é", "à", "'s", "'ll", "t", " ", "  ", "\n", "\t", "\r\n", "\v", "\x1c", "\x85", "\xa0", "\u2003", "\u3000",
+             "1", "²", "--", ".", "中文", "。", "\u0301", "😀", "\0", " the", " and", "<|endoftext|>"]
+    texts = [None, "", " " * 60_000 + "y", *("".join(rng.choice(parts, int(rng.integers(1, 30)))) for _ in range(3000))]
+    assert [ids.tolist() for ids in packing.all_token_ids(texts, os.environ["TOKENIZER_DIR"])] == [plain_ids(text) for text in texts]
+
+
+def test_a_repeated_word_is_encoded_once(monkeypatch):
+    folder, name, encoded = os.environ["TOKENIZER_DIR"], "byte_bpe_50k", []
+    fast, plain = packing._tokenizers(folder, name)
+
+    class Counting:
+        encode_single_token = fast.encode_single_token
+
+        def encode_ordinary(self, text):
+            encoded.append(text)
+            return fast.encode_ordinary(text)
+
+        def encode_to_numpy(self, text, **options):
+            encoded.append(text)
+            return fast.encode_to_numpy(text, **options)
+
+    texts = [" ".join(f"rareword{'abcdefgh'[(i + j) % 8]}" for j in range(200)) for i in range(50)]
+    monkeypatch.setattr(packing, "_tokenizers", lambda *_: (Counting(), plain))
+    assert [ids.tolist() for ids in packing.all_token_ids(texts, folder)] == [plain_ids(text) for text in texts]
+    assert sum(map(len, encoded)) < 400
+
+
 def test_neighbours_are_ranked_by_bm25():
     rng = np.random.default_rng(2)
     texts = [rng.integers(0, 400, int(rng.integers(5, 60))) for _ in range(80)]
@@ -70,6 +105,15 @@ def test_neighbours_are_ranked_by_bm25():
         assert sorted(got) == sorted(want) and np.allclose([scores[i] for i in got], [scores[i] for i in want])
 
 
+def test_the_nearest_neighbours_begin_the_whole_ranking():
+    rng = np.random.default_rng(8)
+    index, unused = packing.Bm25Index([rng.integers(0, 30, 6) for _ in range(200)] + [np.arange(6)] * 20), np.arange(220) % 4 > 0
+    ranked = index.neighbours(0, unused).tolist()
+    for most in (1, 5, 40):
+        first = index.neighbours(0, unused, most).tolist()
+        assert most <= len(first) < len(ranked) and first == ranked[:len(first)]
+
+
 def test_related_texts_share_a_window():
     rng = np.random.default_rng(3)
     topics = [np.arange(500) + 1000 * t for t in range(4)]
